@@ -181,3 +181,31 @@ SELECT group_id, topic_name, partition_num, committed::BIGINT AS committed,
        end_offset::BIGINT AS end_offset, (end_offset - committed)::BIGINT AS lag
 FROM c JOIN e ON c.topic_name = e.topic AND c.partition_num = e.partition
 """
+
+# Application log lines reporting a failed payment or refund.
+REGEX_FILTER_SQL = """
+SELECT partition, "offset", value FROM messages
+WHERE topic = 'app_log' AND regexp_matches(value, '(payment|refund)_failed')
+"""
+
+# One copy of a message per route it matches.
+REGEX_ROUTE_SQL = """
+SELECT r.route, r.target_topic, m.key, m.value, m.topic AS source_topic, m.partition, m."offset"
+FROM messages m JOIN routes r ON m.topic = r.source_topic
+WHERE m.value IS NOT NULL AND regexp_matches(m.value, r.regex)
+"""
+
+# The routed records as published.
+TOPIC_WRITE_SQL = """
+SELECT r.target_topic AS topic, m.key, m.value
+FROM messages m JOIN routes r ON m.topic = r.source_topic
+WHERE m.value IS NOT NULL AND regexp_matches(m.value, r.regex)
+"""
+
+# Text lines wrapped as JSON text, kept when over 30 characters.
+TEXT_SCAN_SQL = """
+SELECT partition, "offset", json, length(json)::INTEGER AS n_chars FROM (
+  SELECT partition, "offset", json_object('value', value)::VARCHAR AS json
+  FROM messages WHERE topic = 'app_log' AND value IS NOT NULL)
+WHERE length(json) > 30
+"""
