@@ -239,13 +239,14 @@ def typed_columns(spec: IngestSpec, table: str, apply_code_map: bool = True) ->
 
 
 def table_rows(parsed: DataFrame, spec: IngestSpec, table: str,
-               apply_code_map: bool = True) -> DataFrame:
-    """Typed rows of one target table: source coordinates plus its columns."""
+               apply_code_map: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of one target table: source coordinates plus its columns
+    (and any ``keep`` columns of the envelope)."""
     if spec.code_map_frame is not None and apply_code_map:
         return _table_rows_joined(parsed, spec, table)
     cols = typed_columns(spec, table, apply_code_map)
     return (parsed.where((F.col("table_name") == table) & F.col("reason").isNull())
-            .select(*SOURCE_KEY, *[v.alias(k) for k, v in cols.items()]))
+            .select(*SOURCE_KEY, *keep, *[v.alias(k) for k, v in cols.items()]))
 
 
 def _table_rows_joined(parsed: DataFrame, spec: IngestSpec, table: str) -> DataFrame:
