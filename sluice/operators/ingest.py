@@ -46,8 +46,35 @@ def java_trim(c: Column) -> Column:
     return F.regexp_replace(c, r"^[\x00-\x20]+|[\x00-\x20]+$", "")
 
 
-def parse_text(value: Column, binding: TopicBinding) -> tuple[Column, Column]:
-    return split_literal(value, binding.delimiter or ","), F.lit(False)
+class MessageFormat:
+    """How one message format turns a value into raw fields.
+
+    ``prepare`` does the expensive work once per message (split, JSON parse)
+    and is evaluated into its own column; ``finish`` reads that column to give
+    ``(fields, malformed)``: an ``array<string>`` of raw fields in column-rank
+    order and a boolean.  Keeping the two apart lets Spark evaluate the parse
+    once even though every target column reads from it.
+    """
+
+    counted = False
+
+    def prepare(self, value: Column, binding: TopicBinding) -> Column:
+        return value
+
+    def finish(self, prepared: Column, binding: TopicBinding) -> tuple[Column, Column]:
+        raise NotImplementedError
+
+
+class TextFormat(MessageFormat):
+    """Fields split on a literal delimiter; empty and trailing empty fields kept."""
+
+    counted = True
+
+    def prepare(self, value, binding):
+        return split_literal(value, binding.delimiter or ",")
+
+    def finish(self, prepared, binding):
+        return prepared, F.lit(False)
 
 
 def json_struct_schema(names: list[str]) -> T.StructType:
@@ -55,59 +82,75 @@ def json_struct_schema(names: list[str]) -> T.StructType:
     return T.StructType(fields + [T.StructField(MALFORMED_FIELD, T.StringType())])
 
 
-def parse_json(value: Column, binding: TopicBinding) -> tuple[Column, Column]:
-    """Pick top-level keys by exact name from a flat JSON object.
+class JsonFormat(MessageFormat):
+    """Top-level keys of a flat JSON object picked by exact name.
 
-    The last duplicate key wins, non-string values come back as their JSON text,
-    a missing key or JSON null gives ''.  Anything that is not one JSON object
-    gives all blanks and ``malformed``.
+    The last duplicate key wins, non-string values come back as their JSON
+    text, a missing key or JSON null gives ''.  Anything that is not one JSON
+    object gives all blanks and ``malformed``.
     """
-    names = binding.column_names
-    parsed = F.from_json(value, json_struct_schema(names),
-                         {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED_FIELD})
-    malformed = (parsed.isNull() | parsed[MALFORMED_FIELD].isNotNull()
-                 | ~value.rlike(r"^\s*\{"))
-    blanks = F.array(*[F.lit("") for _ in names])
-    fields = F.when(malformed, blanks).otherwise(
-        F.array(*[F.coalesce(parsed[n], F.lit("")) for n in names]))
-    return F.when(value.isNotNull(), fields), F.coalesce(malformed & value.isNotNull(), F.lit(False))
-
-
-def parse_kv(value: Column, binding: TopicBinding) -> tuple[Column, Column]:
+
+    def prepare(self, value, binding):
+        parsed = F.from_json(value, json_struct_schema(binding.column_names),
+                             {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED_FIELD})
+        bad = parsed.isNull() | parsed[MALFORMED_FIELD].isNotNull() | ~value.rlike(r"^\s*\{")
+        return F.when(value.isNotNull(), F.struct(parsed.alias("j"), bad.alias("bad")))
+
+    def finish(self, prepared, binding):
+        names = binding.column_names
+        blanks = F.array(*[F.lit("") for _ in names])
+        fields = F.when(prepared["bad"], blanks).otherwise(
+            F.array(*[F.coalesce(prepared["j"][n], F.lit("")) for n in names]))
+        return F.when(prepared.isNotNull(), fields), F.coalesce(prepared["bad"], F.lit(False))
+
+
+class KeyValueFormat(MessageFormat):
     """``name=value`` pairs split on the binding's delimiter, in any order.
 
     A pair's name is the trimmed text before its first '=', its value the text
     after it; pairs without '=' are ignored and the last pair with a name wins.
     Absent names give '', so these messages are never short.
     """
-    pairs = F.filter(split_literal(value, binding.delimiter or ";"), lambda p: F.instr(p, "=") > 0)
-    pairs = F.transform(pairs, lambda p: F.struct(
-        java_trim(F.substring_index(p, "=", 1)).alias("n"),
-        p.substr(F.instr(p, "=") + 1, F.length(p)).alias("v")))
-    def last_value_of(name: str) -> Column:
-        def step(acc, x):
-            return F.when(x["n"] == F.lit(name), x["v"]).otherwise(acc)
-        return F.coalesce(F.aggregate(pairs, F.lit(None).cast("string"), step), F.lit(""))
 
-    fields = F.array(*[last_value_of(name) for name in binding.column_names])
-    return F.when(value.isNotNull(), fields), F.lit(False)
+    def prepare(self, value, binding):
+        pairs = F.filter(split_literal(value, binding.delimiter or ";"), lambda p: F.instr(p, "=") > 0)
+        return F.transform(pairs, lambda p: F.struct(
+            java_trim(F.substring_index(p, "=", 1)).alias("n"),
+            p.substr(F.instr(p, "=") + 1, F.length(p)).alias("v")))
 
+    def finish(self, prepared, binding):
+        def last_value_of(name: str) -> Column:
+            def step(acc, x):
+                return F.when(x["n"] == F.lit(name), x["v"]).otherwise(acc)
+            return F.coalesce(F.aggregate(prepared, F.lit(None).cast("string"), step), F.lit(""))
 
-FORMATS: dict[str, FormatParser] = {"text": parse_text, "json": parse_json, "kv": parse_kv}
-# Formats whose messages can be short (a field count below the column count).
-COUNTED_FORMATS = {"text"}
+        fields = F.array(*[last_value_of(name) for name in binding.column_names])
+        return F.when(prepared.isNotNull(), fields), F.lit(False)
 
 
-def register_format(name: str, parser: FormatParser, counted: bool = False) -> None:
+class CallableFormat(MessageFormat):
+    """A user format given as one function ``(value, binding) -> (fields, malformed)``."""
+
+    def __init__(self, fn: FormatParser, counted: bool):
+        self.fn, self.counted = fn, counted
+
+    def finish(self, prepared, binding):
+        return self.fn(prepared, binding)
+
+
+FORMATS: dict[str, MessageFormat] = {"text": TextFormat(), "json": JsonFormat(), "kv": KeyValueFormat()}
+
+
+def register_format(name: str, parser, counted: bool = False) -> None:
     """Add a user-supplied message format.
 
-    ``parser(value, binding)`` returns ``(fields, malformed)``: an
-    ``array<string>`` Column of raw fields in column-rank order and a boolean
-    Column.  With ``counted`` the field count is checked against the columns.
+    ``parser`` is a :class:`MessageFormat`, or a function ``(value, binding) ->
+    (fields, malformed)`` returning an ``array<string>`` Column of raw fields in
+    column-rank order and a boolean Column.  With ``counted`` the field count is
+    checked against the columns (the value is then split on the delimiter to
+    count fields).
     """
-    FORMATS[name] = parser
-    if counted:
-        COUNTED_FORMATS.add(name)
+    FORMATS[name] = parser if isinstance(parser, MessageFormat) else CallableFormat(parser, counted)
 
 
 def check_formats(spec: IngestSpec) -> None:
@@ -125,17 +168,21 @@ def _by_topic(spec: IngestSpec, pick: Callable[[TopicBinding], Column]) -> Colum
     return expr if expr is not None else F.lit(None)
 
 
-def dispatch(messages: DataFrame, spec: IngestSpec, dedupe: bool = True) -> DataFrame:
+def dispatch(messages: DataFrame, spec: IngestSpec, dedupe: bool = True,
+             keep: tuple[str, ...] = ()) -> DataFrame:
     """Keep records of bound topics and tag each with its own topic's binding.
 
     Adds ``table_name``, ``format`` and ``n_columns``.  With ``dedupe``,
     redelivered copies (same topic, partition, offset) collapse to one row.
+    Copies repeat exactly, so this is a ``distinct`` over the coordinates, the
+    value and the ``keep`` columns: a hash aggregate with a map-side partial
+    step, shuffling each distinct record once.
     """
     check_formats(spec)
     topics = spec.topics()
     out = messages.where(F.col("topic").isin(topics))
     if dedupe:
-        out = out.dropDuplicates(SOURCE_KEY)
+        out = out.select(*SOURCE_KEY, "value", *keep).distinct()
     return out.withColumns({
         "table_name": _by_topic(spec, lambda b: F.lit(b.table)),
         "format": _by_topic(spec, lambda b: F.lit(b.format)),
@@ -150,20 +197,48 @@ def parse(dispatched: DataFrame, spec: IngestSpec) -> DataFrame:
     yields fewer fields than the table has columns, else NULL.
     """
     value = F.col("value")
-    parsers = {t: FORMATS[b.format](value, b) for t, b in spec.bindings.items()}
-    counted = {t for t, b in spec.bindings.items() if b.format in COUNTED_FORMATS}
-    fields = _by_topic(spec, lambda b: parsers[b.topic][0])
-    malformed = _by_topic(spec, lambda b: parsers[b.topic][1])
-    out = dispatched.withColumn("fields", fields).withColumns({
-        "n_fields": F.when(F.col("fields").isNotNull(), F.size("fields")),
+    topics = spec.topics()
+    helpers = {t: f"_prep{i}" for i, t in enumerate(topics)}
+    counted = {t for t, b in spec.bindings.items() if FORMATS[b.format].counted}
+    prepared = dispatched.withColumns({
+        helpers[t]: F.when(F.col("topic") == F.lit(t), FORMATS[spec.bindings[t].format].prepare(value, spec.bindings[t]))
+        for t in topics})
+    finished = {t: FORMATS[spec.bindings[t].format].finish(F.col(helpers[t]), spec.bindings[t]) for t in topics}
+    fields = _by_topic(spec, lambda b: finished[b.topic][0])
+    malformed = _by_topic(spec, lambda b: finished[b.topic][1])
+    # Field counts of delimited messages come from counting the delimiter, so
+    # the reject test (which the optimizer may evaluate in a filter before the
+    # projection) never builds the field array a second time.
+    counts = _by_topic(spec, lambda b: delimited_count(value, b.delimiter or ",")
+                       if b.topic in counted else F.lit(None).cast("int"))
+    out = prepared.withColumns({
+        "fields": fields,
+        "_count": counts,
         "malformed": F.coalesce(malformed, F.lit(False)),
-    })
-    is_counted = F.col("topic").isin(sorted(counted)) if counted else F.lit(False)
+    }).drop(*helpers.values())
+    out = out.withColumn("n_fields", F.when(F.col("fields").isNotNull(),
+                                            F.coalesce(F.col("_count"), F.size("fields")))).drop("_count")
+    short = delimited_short(spec, counted)
     reason = (F.when(value.isNull(), F.lit("no_value"))
-              .when(is_counted & (F.col("n_fields") < F.col("n_columns")), F.lit("short")))
+              .when(short, F.lit("short")))
     return out.withColumn("reason", reason)
 
 
+def delimited_count(value: Column, delimiter: str) -> Column:
+    """Number of fields a literal split would give: delimiter occurrences + 1."""
+    removed = F.length(value) - F.length(F.replace(value, F.lit(delimiter), F.lit("")))
+    return (F.lit(1) + F.floor(removed / F.lit(len(delimiter)))).cast("int")
+
+
+def delimited_short(spec: IngestSpec, counted: set[str]) -> Column:
+    expr = None
+    for t in sorted(counted):
+        b = spec.bindings[t]
+        cond = (F.col("topic") == F.lit(t)) & (delimited_count(F.col("value"), b.delimiter or ",") < len(b.columns))
+        expr = cond if expr is None else expr | cond
+    return F.coalesce(expr, F.lit(False)) if expr is not None else F.lit(False)
+
+
 def bind_raw(parsed: DataFrame, columns) -> dict[str, Column]:
     """Field i (1-based) becomes the column of rank i; surplus fields are dropped."""
     return {c.name: F.get(F.col("fields"), c.rank - 1) for c in columns}

@@ -88,9 +88,10 @@ class IngestSpec:
 def ranked_columns(column_specs: DataFrame) -> DataFrame:
     """Column specs with the 1-based rank of ``column_index`` within each table.
 
-    Indexes may have gaps, so fields bind by rank, not by the index value.
+    Indexes may have gaps, so fields bind by rank, not by the index value; a
+    column without an index ranks after the indexed ones.
     """
-    w = Window.partitionBy("table_name").orderBy("column_index", "column_name")
+    w = Window.partitionBy("table_name").orderBy(F.col("column_index").asc_nulls_last(), "column_name")
     return (column_specs.dropDuplicates(["table_name", "column_name"])
             .withColumn("column_rank", F.row_number().over(w))
             .withColumn("n_columns", F.count(F.lit(1)).over(Window.partitionBy("table_name"))))
