@@ -155,8 +155,9 @@ def load_ingest_spec(bindings: DataFrame, column_specs: DataFrame,
     if code_map is None:
         return IngestSpec(out, maps)
     codes = code_map.dropDuplicates(["topic_name", "column_name", "source_code"])
-    if codes.limit(LITERAL_CODE_MAP_LIMIT + 1).count() > LITERAL_CODE_MAP_LIMIT:
+    rows = codes.limit(LITERAL_CODE_MAP_LIMIT + 1).collect()
+    if len(rows) > LITERAL_CODE_MAP_LIMIT:
         return IngestSpec(out, maps, codes)
-    for r in codes.collect():
+    for r in rows:
         maps.setdefault((r["topic_name"], r["column_name"]), {})[r["source_code"]] = r["target_code"]
     return IngestSpec(out, maps)
