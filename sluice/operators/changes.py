@@ -44,21 +44,24 @@ def upsert_set(target: DataFrame, changes: DataFrame, keys: list[str], cols: lis
     Per key the change with the largest ``order`` wins and its values are set as
     they are, NULLs included; other target columns survive.  A winning change
     whose key matches no target row becomes a new row with the other columns NULL.
+
+    The winners (one row per key) are left-joined to the target, so a hot
+    target key sits on the side adaptive execution can split; new keys come
+    from an anti join against the target's distinct keys, which collapse
+    before the shuffle.
     """
     win = latest_per_key(changes, keys, order, cols).withColumn("_hit", F.lit(True))
-    t = target.withColumn("_row", F.lit(True))
-    joined = t.alias("t").join(win.alias("c"), null_safe_on(t, win, keys), "full_outer")
-    out = []
-    for name in target.columns:
-        if name in keys:
-            out.append(F.when(F.col("t._row").isNotNull(), F.col(f"t.{name}"))
-                       .otherwise(F.col(f"c.{name}")).alias(name))
-        elif name in cols:
-            out.append(F.when(F.col("c._hit").isNotNull(), F.col(f"c.{name}"))
-                       .otherwise(F.col(f"t.{name}")).alias(name))
-        else:
-            out.append(F.col(f"t.{name}").alias(name))
-    return joined.select(*out)
+    t = target.alias("t").join(win.alias("c"), null_safe_on(target, win, keys), "left")
+    updated = t.select(*[
+        (F.when(F.col("c._hit").isNotNull(), F.col(f"c.{name}")).otherwise(F.col(f"t.{name}"))
+         if name in cols else F.col(f"t.{name}")).alias(name)
+        for name in target.columns])
+    present = target.select(*keys).distinct()
+    new = win.join(present, null_safe_on(win, present, keys), "left_anti")
+    inserted = new.select(*[
+        (F.col(name) if name in keys or name in cols else F.lit(None).cast(target.schema[name].dataType)).alias(name)
+        for name in target.columns])
+    return updated.unionByName(inserted)
 
 
 def array_push(target: DataFrame, changes: DataFrame, keys: list[str], push_cols: list[str],
