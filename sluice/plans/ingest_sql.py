@@ -209,3 +209,46 @@ SELECT partition, "offset", json, length(json)::INTEGER AS n_chars FROM (
   FROM messages WHERE topic = 'app_log' AND value IS NOT NULL)
 WHERE length(json) > 30
 """
+
+# op_log rows of the name=value feed.
+CUSTOM_FORMAT_INGEST_SQL = f"""
+SELECT partition, "offset", op_date, op_time, op_source, op_type, op_count, op_total
+FROM ({OP_LOG_SQL}) WHERE topic = 'kv_feed'
+"""
+
+# op_log rows of comma-feed records matched by route r_t9.
+ROUTE_THEN_INGEST_SQL = f"""
+SELECT o.partition, o."offset", o.op_date, o.op_time, o.op_source, o.op_type, o.op_count, o.op_total
+FROM ({OP_LOG_SQL}) o
+WHERE o.topic = 'ops_csv' AND EXISTS (
+  SELECT 1 FROM messages m, routes r WHERE r.route = 'r_t9' AND m.topic = r.source_topic
+    AND m.partition = o.partition AND m."offset" = o."offset" AND regexp_matches(m.value, r.regex))
+"""
+
+# op_log rows past the ingest group's resume point.
+RESUME_INGEST_SQL = f"""
+SELECT o.* FROM ({OP_LOG_SQL}) o
+WHERE EXISTS (SELECT 1 FROM ({RESUME_OFFSETS_SQL}) p
+              WHERE p.topic = o.topic AND p.partition = o.partition AND p."offset" = o."offset")
+"""
+
+# Each distinct record of a bound topic with its binding.
+TOPIC_DISPATCH_SQL = """
+SELECT DISTINCT m.topic, m.partition, m."offset", b.table_name, b.format,
+       (SELECT count(*) FROM column_specs c WHERE c.table_name = b.table_name)::INTEGER AS n_columns
+FROM messages m JOIN topic_bindings b ON m.topic = b.topic_name
+"""
+
+# Text records with enough fields, repeats kept.
+ARITY_FILTER_SQL = f"""
+WITH {_BINDINGS}
+SELECT m.topic, m.partition, m."offset", len(string_split(m.value, b.delim))::INTEGER AS n_fields,
+       n.n_columns::INTEGER AS n_columns
+FROM messages m JOIN bindings b ON m.topic = b.topic_name JOIN ncols n USING (table_name)
+WHERE b.format = 'text' AND m.value IS NOT NULL AND len(string_split(m.value, b.delim)) >= n.n_columns
+"""
+
+# Records of three topics, unchanged.
+TOPIC_SCAN_SQL = """
+SELECT topic, partition, "offset", key, value, ts FROM messages WHERE topic IN ('ops_csv', 'ops_json', 'meter_tsv')
+"""
