@@ -252,3 +252,15 @@ def resume_ingest(spark: SparkSession, root: str) -> DataFrame:
     return out.table(OP_LOG)
 
 
+
+
+def reject_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Quarantined messages per topic, target table, reason and producer day.
+
+    A feed-quality view: which feeds send short or empty messages, and when.
+    """
+    spec = _spec_for(spark, root, with_code_map=False)
+    parsed = ing.parse(ing.dispatch(messages(spark, root), spec, keep=("ts",)), spec)
+    return (parsed.where(F.col("reason").isNotNull())
+            .groupBy("topic", "table_name", "reason", F.to_date("ts").alias("day"))
+            .agg(F.count(F.lit(1)).alias("messages")))

@@ -252,3 +252,21 @@ WHERE b.format = 'text' AND m.value IS NOT NULL AND len(string_split(m.value, b.
 TOPIC_SCAN_SQL = """
 SELECT topic, partition, "offset", key, value, ts FROM messages WHERE topic IN ('ops_csv', 'ops_json', 'meter_tsv')
 """
+
+# Quarantined messages per topic, table, reason and day.
+REJECT_SUMMARY_SQL = f"""
+WITH {_BINDINGS}
+SELECT o.topic, o.table_name, o.reason, m.ts::DATE AS day, count(*)::BIGINT AS messages
+FROM outcome o JOIN (SELECT DISTINCT topic, partition, "offset", ts FROM messages) m USING (topic, partition, "offset")
+WHERE o.reason IS NOT NULL GROUP BY ALL
+"""
+
+# Routed copies per route and hour.
+ROUTE_HIT_COUNTS_SQL = """
+WITH stamped AS (SELECT DISTINCT topic, partition, "offset", ts FROM messages)
+SELECT r.route, r.target_topic, date_trunc('hour', s.ts) AS hour, count(*)::BIGINT AS messages
+FROM messages m JOIN routes r ON m.topic = r.source_topic
+JOIN stamped s ON s.topic = m.topic AND s.partition = m.partition AND s."offset" = m."offset"
+WHERE m.value IS NOT NULL AND regexp_matches(m.value, r.regex)
+GROUP BY ALL
+"""

@@ -19,3 +19,12 @@ CASES = [
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf01, con, job, sql):
     assert_same(job(spark, sf01), con, sql)
+
+
+def test_route_hit_counts(spark, sf01, con):
+    assert_same(R.route_hit_counts(spark, sf01), con, S.ROUTE_HIT_COUNTS_SQL)
+
+
+def test_reject_summary(spark, sf01, con):
+    from sluice.plans import ingest_jobs as J
+    assert_same(J.reject_summary(spark, sf01), con, S.REJECT_SUMMARY_SQL)
