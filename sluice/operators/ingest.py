@@ -383,3 +383,21 @@ def read_rejects_outcome(frame: DataFrame) -> DataFrame:
     return (frame.where(F.col("target") == REJECTS)
             .select(*SOURCE_KEY, "table_name", F.col("reject_value").alias("value"),
                     "field_count", "reason"))
+
+
+def ingest_table(records: DataFrame, spec: IngestSpec, table: str, apply_code_map: bool = True,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    """Typed rows of ``table``, one per distinct record.
+
+    Messages are parsed where they are read (in parallel over the input
+    splits); redelivered copies are exact, so their typed rows are identical
+    and a ``distinct`` over the typed rows removes them.  The shuffle then
+    carries typed values instead of message text.
+    """
+    parsed = parse(dispatch(records, spec, dedupe=False), spec)
+    return table_rows(parsed, spec, table, apply_code_map, keep).distinct()
+
+
+def ingest_outcomes(records: DataFrame, spec: IngestSpec) -> DataFrame:
+    """Every outcome of an ingest pass (see :func:`ingest_frame`), one row per distinct record."""
+    return ingest_frame(parse(dispatch(records, spec, dedupe=False), spec), spec).distinct()

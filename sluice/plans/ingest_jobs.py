@@ -59,7 +59,7 @@ def run_ingest(records: DataFrame, spec: IngestSpec, out_dir: str,
     appended to ``out_dir/offset_ledger``.
     """
     spark = records.sparkSession
-    frame = ing.ingest_frame(ing.parse(ing.dispatch(records, spec), spec), spec)
+    frame = ing.ingest_outcomes(records, spec)
     frame.write.mode("overwrite").partitionBy("target").parquet(f"{out_dir}/tables")
     if group_id is not None:
         consumed = records.where(F.col("topic").isin(spec.topics()))
@@ -80,7 +80,7 @@ def _spec_for(spark, root, table_name=None, topics=None, with_code_map=True) ->
 
 def ingest_rows(records: DataFrame, spec: IngestSpec, table_name: str) -> DataFrame:
     """Typed rows of one table, without writing (for analytics over the ingest)."""
-    return ing.table_rows(ing.parse(ing.dispatch(records, spec), spec), spec, table_name)
+    return ing.ingest_table(records, spec, table_name)
 
 
 # --- jobs -----------------------------------------------------------------
