@@ -385,6 +385,19 @@ def read_rejects_outcome(frame: DataFrame) -> DataFrame:
                     "field_count", "reason"))
 
 
+def spread(records: DataFrame) -> DataFrame:
+    """Spread a scan with fewer partitions than the cluster has cores.
+
+    Parsing is CPU-bound; a source with few large splits (one row group, one
+    file) would otherwise parse in a handful of tasks.  Scans with enough
+    splits, the normal case at scale, are left as they are.
+    """
+    cores = records.sparkSession.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        return records.repartition(cores)
+    return records
+
+
 def ingest_table(records: DataFrame, spec: IngestSpec, table: str, apply_code_map: bool = True,
                  keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of ``table``, one per distinct record.
@@ -394,10 +407,10 @@ def ingest_table(records: DataFrame, spec: IngestSpec, table: str, apply_code_ma
     and a ``distinct`` over the typed rows removes them.  The shuffle then
     carries typed values instead of message text.
     """
-    parsed = parse(dispatch(records, spec, dedupe=False), spec)
+    parsed = parse(spread(dispatch(records, spec, dedupe=False)), spec)
     return table_rows(parsed, spec, table, apply_code_map, keep).distinct()
 
 
 def ingest_outcomes(records: DataFrame, spec: IngestSpec) -> DataFrame:
     """Every outcome of an ingest pass (see :func:`ingest_frame`), one row per distinct record."""
-    return ingest_frame(parse(dispatch(records, spec, dedupe=False), spec), spec).distinct()
+    return ingest_frame(parse(spread(dispatch(records, spec, dedupe=False)), spec), spec).distinct()
