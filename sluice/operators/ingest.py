@@ -239,7 +239,7 @@ def delimited_short(spec: IngestSpec, counted: set[str]) -> Column:
     return F.coalesce(expr, F.lit(False)) if expr is not None else F.lit(False)
 
 
-def bind_raw(parsed: DataFrame, columns) -> dict[str, Column]:
+def bind_raw(columns) -> dict[str, Column]:
     """Field i (1-based) becomes the column of rank i; surplus fields are dropped."""
     return {c.name: F.get(F.col("fields"), c.rank - 1) for c in columns}
 
@@ -303,7 +303,7 @@ def typed_columns(spec: IngestSpec, table: str, apply_code_map: bool = True) ->
     """Typed value expressions for the columns of ``table`` over parsed rows."""
     columns = spec.tables()[table]
     topics = spec.topics(table)
-    raw = bind_raw(None, columns)
+    raw = bind_raw(columns)
     out = {}
     for c in columns:
         v = raw[c.name]
@@ -329,7 +329,7 @@ def _table_rows_joined(parsed: DataFrame, spec: IngestSpec, table: str) -> DataF
     columns = spec.tables()[table]
     cm = spec.code_map_frame.where(F.col("topic_name").isin(spec.topics(table)))
     df = (parsed.where((F.col("table_name") == table) & F.col("reason").isNull())
-          .select(*SOURCE_KEY, *[v.alias(k) for k, v in bind_raw(None, columns).items()]))
+          .select(*SOURCE_KEY, *[v.alias(k) for k, v in bind_raw(columns).items()]))
     for c in columns:
         m = cm.where(F.col("column_name") == c.name).select(
             F.col("topic_name").alias("_cm_t"), F.col("source_code").alias("_cm_s"),

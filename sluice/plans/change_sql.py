@@ -34,3 +34,14 @@ WHERE acct_no NOT IN (SELECT acct_no FROM s)
 UNION ALL
 SELECT NULL::BIGINT, acct_no, branch, holder, level, city, labels FROM s
 """
+
+# Push changes append their labels, in (seq, change_id) order, to matching accounts.
+ARRAY_PUSH_SQL = """
+WITH p AS (
+  SELECT acct_no, branch, flatten(list(coalesce(labels, []::VARCHAR[]) ORDER BY seq, change_id)) AS pushed
+  FROM (SELECT DISTINCT * FROM account_changes WHERE op = 'push') GROUP BY acct_no, branch)
+SELECT a.row_id, a.acct_no, a.branch,
+       CASE WHEN p.acct_no IS NOT NULL THEN list_concat(coalesce(a.labels, []::VARCHAR[]), p.pushed)
+            ELSE a.labels END AS labels
+FROM accounts a LEFT JOIN p ON a.acct_no = p.acct_no AND a.branch IS NOT DISTINCT FROM p.branch
+"""

@@ -136,7 +136,7 @@ def _bound_raw(spark, root, topic: str) -> tuple[DataFrame, IngestSpec]:
     parsed = ing.parse(ing.dispatch(messages(spark, root), spec, dedupe=False), spec)
     table_name = spec.bindings[topic].table
     cols = spec.tables()[table_name]
-    raw = ing.bind_raw(parsed, cols)
+    raw = ing.bind_raw(cols)
     ok = parsed.where(F.col("reason").isNull())
     return ok.select("topic", "partition", "offset", *[v.alias(k) for k, v in raw.items()]), spec
 

@@ -108,7 +108,7 @@ def list_append(spark: SparkSession, root: str) -> DataFrame:
 
 def sql_insert(spark: SparkSession, root: str) -> DataFrame:
     """A person table declared, filled and queried through SQL text."""
-    view = f"person_source_{abs(hash(root)) % 10_000_000}"
+    view = "person_source"
     hashes_to_table(spark, root).createOrReplaceTempView(view)
     path = new_run_dir(spark, "sql-person")
     spark.sql(f"CREATE OR REPLACE TEMPORARY VIEW person (id BIGINT, name STRING, age INT) "

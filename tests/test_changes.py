@@ -88,6 +88,7 @@ CASES = [
     (C.upsert_set, S.UPSERT_SET_SQL),
     (C.key_lookup, S.KEY_LOOKUP_SQL),
     (C.collection_save, S.COLLECTION_SAVE_SQL),
+    (C.array_push, S.ARRAY_PUSH_SQL),
 ]
 
 
