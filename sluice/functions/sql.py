@@ -9,10 +9,13 @@ from sluice.functions.ids import ID_EPOCH_MS, SEQUENCE_BITS
 
 
 def register_functions(spark: SparkSession) -> list[str]:
-    """Create temporary SQL functions round_decimal, bround_decimal and generate_id.
+    """Create temporary SQL functions round_decimal, bround_decimal, generate_id,
+    object_id and object_id_time.
 
     ``generate_id(base_ms)`` is unique within one query only: its sequence part
-    is Spark's partition-aware monotonically increasing id.
+    is Spark's partition-aware monotonically increasing id.  ``object_id(hex)``
+    builds the ``struct<oid>`` value of an ObjectId from 24 hex digits (either
+    case) and fails on anything else.
     """
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION round_decimal(v DECIMAL(38,18), s INT) "
               f"RETURNS DECIMAL(38,18) RETURN {sql_expression('round', 'v', 's')}")
@@ -21,4 +24,9 @@ def register_functions(spark: SparkSession) -> list[str]:
     spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION generate_id(base_ms BIGINT) RETURNS STRING "
               f"RETURN CAST(shiftleft(base_ms - {ID_EPOCH_MS}, {SEQUENCE_BITS}) "
               "+ monotonically_increasing_id() AS STRING)")
-    return ["round_decimal", "bround_decimal", "generate_id"]
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION object_id(hex STRING) RETURNS STRUCT<oid: STRING> "
+              "RETURN CASE WHEN hex RLIKE '^[0-9A-Fa-f]{24}$' THEN named_struct('oid', lower(hex)) "
+              "ELSE raise_error(concat('ObjectId needs 24 hex digits: ', coalesce(hex, 'NULL'))) END")
+    spark.sql("CREATE OR REPLACE TEMPORARY FUNCTION object_id_time(hex STRING) RETURNS TIMESTAMP "
+              "RETURN timestamp_seconds(CAST(conv(substr(hex, 1, 8), 16, 10) AS BIGINT))")
+    return ["round_decimal", "bround_decimal", "generate_id", "object_id", "object_id_time"]

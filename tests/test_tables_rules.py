@@ -150,3 +150,14 @@ def test_fixpoint_round_cap_raises(spark):
     with pytest.raises(RuntimeError):
         run_to_fixpoint(facts, [one_at_a_time], ["x"], max_rounds=2)
     assert run_to_fixpoint(facts, [one_at_a_time], ["x"], max_rounds=5).where("x is null").count() == 0
+
+
+def test_extended_types_from_sql(spark):
+    from sluice.functions.sql import register_functions
+    register_functions(spark)
+    row = spark.sql("SELECT object_id('6AE8000000000000000000FF') AS o, "
+                    "object_id_time('6ae8007b00005a17c30000a9') AS t").first()
+    assert row.o.oid == "6ae8000000000000000000ff"
+    assert str(row.t) == "2026-11-02 03:16:11"
+    with pytest.raises(Exception):
+        spark.sql("SELECT object_id('xyz')").collect()
