@@ -176,20 +176,7 @@ def document_filter(spark: SparkSession, root: str) -> DataFrame:
 
 def project_fields(spark: SparkSession, root: str) -> DataFrame:
     """_id plus name and address.city; listed paths no document has are skipped."""
-    parsed = _parsed(spark, root)
-    wanted = [["name"], ["address", "city"], ["nickname"]]
-
-    def at(path):
-        return F.try_variant_get("v", "$" + "".join("['" + p + "']" for p in path), "variant")
-
-    present = parsed.agg(*[F.max(at(p).isNotNull()).alias(str(i)) for i, p in enumerate(wanted)]).first()
-    cols = []
-    for i, p in enumerate(wanted):
-        if present[str(i)]:
-            x = at(p)
-            cols.append(F.when(D.value_kind(x) == "string", F.try_variant_get(x, "$", "string"))
-                        .alias("_".join(p)))
-    return parsed.select("_id", *cols)
+    return D.project_paths(_parsed(spark, root), ["name", "address.city", "nickname"])
 
 
 def _export_rows(spark, root) -> DataFrame:

@@ -25,6 +25,18 @@ from sluice.sources.specs import IngestSpec, spec_table
 OP_LOG = "op_log"
 METER_LOG = "meter_log"
 INGEST_GROUP = "ingest-op"
+# Published column order of the two target tables (specs bind fields by rank).
+TABLE_COLUMNS = {
+    OP_LOG: ["op_date", "op_time", "op_source", "op_type", "op_count", "op_total"],
+    METER_LOG: ["meter_id", "read_time", "kwh", "voltage", "status", "site", "pulses"],
+}
+
+
+def in_table_order(frame: DataFrame, table_name: str) -> DataFrame:
+    """Put a target table's columns in its published order, after any others."""
+    wanted = [c for c in TABLE_COLUMNS.get(table_name, []) if c in frame.columns]
+    lead = [c for c in frame.columns if c not in wanted]
+    return frame.select(*lead, *wanted)
 
 
 @dataclass
@@ -40,7 +52,7 @@ class IngestOutput:
         return self.spark.read.schema(self.schema).parquet(f"{self.path}/tables")
 
     def table(self, name: str) -> DataFrame:
-        return ing.read_table_outcome(self.frame(), self.spec, name)
+        return in_table_order(ing.read_table_outcome(self.frame(), self.spec, name), name)
 
     def rejects(self) -> DataFrame:
         return ing.read_rejects_outcome(self.frame())
@@ -80,7 +92,7 @@ def _spec_for(spark, root, table_name=None, topics=None, with_code_map=True) ->
 
 def ingest_rows(records: DataFrame, spec: IngestSpec, table_name: str) -> DataFrame:
     """Typed rows of one table, without writing (for analytics over the ingest)."""
-    return ing.ingest_table(records, spec, table_name)
+    return in_table_order(ing.ingest_table(records, spec, table_name), table_name)
 
 
 # --- jobs -----------------------------------------------------------------
@@ -138,7 +150,8 @@ def _bound_raw(spark, root, topic: str) -> tuple[DataFrame, IngestSpec]:
     cols = spec.tables()[table_name]
     raw = ing.bind_raw(cols)
     ok = parsed.where(F.col("reason").isNull())
-    return ok.select("topic", "partition", "offset", *[v.alias(k) for k, v in raw.items()]), spec
+    out = ok.select("topic", "partition", "offset", *[v.alias(k) for k, v in raw.items()])
+    return in_table_order(out, table_name), spec
 
 
 def bind_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -158,7 +171,7 @@ def typed_cast(spark: SparkSession, root: str) -> DataFrame:
     """Pipe-delimited op records cast to their spec types, without code mapping."""
     spec = _spec_for(spark, root, topics=["ops_pipe"])
     parsed = ing.parse(ing.dispatch(messages(spark, root), spec, dedupe=False), spec)
-    return ing.table_rows(parsed, spec, OP_LOG, apply_code_map=False).drop("topic")
+    return in_table_order(ing.table_rows(parsed, spec, OP_LOG, apply_code_map=False).drop("topic"), OP_LOG)
 
 
 def custom_format_ingest(spark: SparkSession, root: str) -> DataFrame:

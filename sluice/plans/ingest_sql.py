@@ -14,6 +14,10 @@ bindings AS (
                                     FOR i IN range(length(field_split) // 2)], '') END AS delim
   FROM topic_bindings),
 ncols AS (SELECT table_name, count(*) AS n_columns FROM column_specs GROUP BY table_name),
+ranks AS (
+  SELECT table_name, column_name,
+         row_number() OVER (PARTITION BY table_name ORDER BY column_index NULLS LAST, column_name) AS rk
+  FROM (SELECT DISTINCT table_name, column_name, column_index FROM column_specs)),
 bound AS (
   SELECT DISTINCT ON (m.topic, m.partition, m."offset")
          m.topic, m.partition, m."offset", m.value, b.table_name, b.format, b.delim, n.n_columns
@@ -41,9 +45,13 @@ outcome AS (
 """
 
 
+def _rank(table: str, name: str) -> str:
+    return f"(SELECT rk FROM ranks WHERE table_name = '{table}' AND column_name = '{name}')"
+
+
 def _field(name: str, rank: int) -> str:
     return f"""CASE o.format
-      WHEN 'text' THEN o.tf[{rank}]
+      WHEN 'text' THEN o.tf[{_rank('op_log', name)}]
       WHEN 'json' THEN coalesce((SELECT v FROM json_pairs j WHERE j.topic = o.topic AND j.partition = o.partition
                                   AND j."offset" = o."offset" AND j.k = '{name}'), '')
       WHEN 'kv' THEN coalesce((SELECT v FROM kv_pairs j WHERE j.topic = o.topic AND j.partition = o.partition
@@ -91,7 +99,7 @@ METER_LOG_SQL = f"""
 WITH {_BINDINGS},
 raw AS (
   SELECT o.topic, o.partition, o."offset",
-         {', '.join(f'o.tf[{i + 1}] AS {c}' for i, c in enumerate(METER_COLUMNS))}
+         {', '.join(f"o.tf[{_rank('meter_log', c)}] AS {c}" for c in METER_COLUMNS)}
   FROM outcome o WHERE o.table_name = 'meter_log' AND o.reason IS NULL)
 SELECT topic, partition, "offset", meter_id,
        CASE WHEN regexp_full_match(read_time, '[0-9]{{4}}/[0-9]{{2}}/[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')

@@ -125,3 +125,13 @@ def test_nest_rows_and_save(spark, sf01):
     assert got == want
     docs = {r.acct_no: json.loads(r.doc) for r in T.nest_and_save(spark, sf01).collect()}
     assert docs == {k: {"acct_no": k, "rows": [{"level": a, "city": b} for a, b in v]} for k, v in want.items()}
+
+
+def test_project_fields(spark, sf01):
+    def text(x):
+        return x if isinstance(x, str) else None
+    want = {i: (text(d.get("name")), text(d["address"].get("city")) if isinstance(d.get("address"), dict) else None)
+            for i, d in _profiles()}
+    df = D.project_fields(spark, sf01)
+    assert df.columns == ["_id", "name", "address_city"]
+    assert {r._id: (r.name, r.address_city) for r in df.collect()} == want

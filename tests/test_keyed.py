@@ -52,3 +52,41 @@ def test_keyed_table_save_modes(spark, tmp_path):
     assert sorted(map(tuple, kv.read_keyed_table(spark, path).collect())) == [("t:1", "c"), ("t:2", "b")]
     kv.save_keyed_table(spark.createDataFrame([("t:3", "d")], "key string, v string"), path, "overwrite")
     assert sorted(map(tuple, kv.read_keyed_table(spark, path).collect())) == [("t:3", "d")]
+
+
+def _dump(spark, rows):
+    import datetime as dt
+    t = dt.datetime(2026, 11, 1)
+    return spark.createDataFrame([(k, kind, f, p, v, s, None, t) for k, kind, f, p, v, s in rows],
+                                 "key string, kind string, field string, pos long, value string, score double, "
+                                 "ttl long, written_at timestamp")
+
+
+def test_hash_patterns_extract_ids_only_for_one_trailing_star(spark):
+    from sluice.operators import keyed as kv
+    d = _dump(spark, [("person:1", "hash", "name", None, "a", None), ("person:1", "hash", "age", None, "30", None),
+                      ("person:2", "hash", "name", None, "b", None), ("pet:9", "hash", "name", None, "c", None)])
+    assert sorted(r._id for r in kv.hashes_matching(d, "person:*", ["name", "age"]).collect()) == ["1", "2"]
+    assert sorted(r._id for r in kv.hashes_matching(d, "p*:*", ["name"]).collect()) == ["person:1", "person:2", "pet:9"]
+
+
+def test_rank_and_score_ranges(spark):
+    from pyspark.sql import functions as F
+    from sluice.operators import keyed as kv
+    d = _dump(spark, [("z", "zset", "a", None, None, 1.0), ("z", "zset", "b", None, None, 1.0),
+                      ("z", "zset", "c", None, None, 2.0), ("y", "zset", "q", None, None, -5.0)])
+    zs = kv.members(d, "zset")
+    first_two = sorted((r.key, r.member, r.rank) for r in kv.rank_range(zs, 0, 1).collect())
+    assert first_two == [("y", "q", 0), ("z", "a", 0), ("z", "b", 1)]
+    last = sorted((r.key, r.member, r.rank) for r in kv.rank_range(zs, -1, -1).collect())
+    assert last == [("y", "q", 0), ("z", "c", 2)]
+    middle = sorted((r.member, r.rank) for r in kv.rank_range(zs, 1, -1).collect())
+    assert middle == [("b", 1), ("c", 2)]
+    assert [r.member for r in zs.where(F.col("score").between(2, 2)).collect()] == ["c"]
+
+
+def test_capped_list_keeps_newest(spark):
+    from sluice.operators import keyed as kv
+    d = _dump(spark, [("q", "list", None, p, f"v{p}", None) for p in range(0, 50, 2)])
+    kept = sorted(r.pos for r in kv.capped(kv.list_items(d), 5).collect())
+    assert kept == [40, 42, 44, 46, 48]

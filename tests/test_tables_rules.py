@@ -161,3 +161,15 @@ def test_extended_types_from_sql(spark):
     assert str(row.t) == "2026-11-02 03:16:11"
     with pytest.raises(Exception):
         spark.sql("SELECT object_id('xyz')").collect()
+
+
+@pytest.mark.parametrize("apps,tags", [
+    (["研究员", "宝宝"], ["母婴"]), (["大学", "书包"], ["大学生"]), (["育儿", "汽车"], ["母婴"]),
+    (["老大", "四级"], ["大学生"]), (["宝宝", "六级"], ["大学生", "母婴"]), (["老大", "学习"], []),
+    (None, []), ([], []), ([None, " 宝宝 "], ["母婴"]), (["大 学"], []),
+])
+def test_tag_rules(spark, apps, tags):
+    from pyspark.sql import functions as F
+    from sluice.operators.rules import joined_apps, tag_set
+    df = spark.createDataFrame([(apps,)], "apps array<string>")
+    assert df.select(tag_set(joined_apps(F.col("apps")), RJ.TAG_RULES).alias("t")).first().t == tags
