@@ -15,6 +15,22 @@ from pyspark.sql import functions as F
 from sluice.session import work_root
 
 
+TARGET_RANGE_BYTES = 128 * 1024 * 1024
+MAX_RANGES = 200_000
+
+
+def range_count(frame: DataFrame) -> int:
+    """Ranges for ``frame``: about 128 MB each by Catalyst's size estimate, and
+    at least ``spark.sql.shuffle.partitions``.  Reading the estimate runs no job."""
+    spark = frame.sparkSession
+    floor = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    try:
+        size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
+    except Exception:
+        return floor
+    return max(floor, min(MAX_RANGES, -(-size // TARGET_RANGE_BYTES)))
+
+
 def ordinals(frame: DataFrame, keys: list[str], order: list[str], out: str = "ordinal",
              partitions: int | None = None) -> DataFrame:
     """Add ``out``: the 0-based position of each row within its key by ``order``.
@@ -23,7 +39,7 @@ def ordinals(frame: DataFrame, keys: list[str], order: list[str], out: str = "or
     deterministic.  With no ``keys`` the ordinal is global.
     """
     spark = frame.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    n = partitions or range_count(frame)
     cols = [*keys, *order]
     staged = (frame.repartitionByRange(n, *[F.col(c).asc_nulls_first() for c in cols])
               .sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in cols])

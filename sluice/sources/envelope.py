@@ -60,3 +60,21 @@ def kafka_envelope(kafka_frame: DataFrame) -> DataFrame:
         F.col("value").cast("string"),
         F.col("timestamp").alias("ts"),
     )
+
+
+def kafka_stream(spark: SparkSession, servers: str, topics: list[str], starting_offsets: str = "earliest",
+                 max_offsets_per_trigger: int | None = None, options: dict | None = None) -> DataFrame:
+    """Subscribe to topics on a Kafka cluster and return envelope records.
+
+    ``starting_offsets`` is ``earliest``, ``latest`` or the JSON of
+    :func:`sluice.operators.offsets.starting_offsets`; ``max_offsets_per_trigger``
+    caps how many records each micro-batch reads.  Needs Spark's Kafka
+    connector on the classpath.
+    """
+    reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
+              .option("subscribe", ",".join(topics)).option("startingOffsets", starting_offsets))
+    if max_offsets_per_trigger:
+        reader = reader.option("maxOffsetsPerTrigger", str(max_offsets_per_trigger))
+    for k, v in (options or {}).items():
+        reader = reader.option(k, v)
+    return kafka_envelope(reader.load())
