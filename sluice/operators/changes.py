@@ -107,7 +107,7 @@ BULK_OPS = ("insert", "update", "replace", "delete")
 
 
 def bulk_apply(target: DataFrame, changes: DataFrame, keys: list[str], value_cols: list[str],
-               update_cols: list[str], order: list[str], change_id: str = "change_id") -> DataFrame:
+               update_cols: list[str], order: list[str]) -> DataFrame:
     """Apply insert, update, replace and delete changes per key in ``order``.
 
     update sets ``update_cols`` on every current row of the key, replace sets
@@ -146,7 +146,7 @@ def bulk_apply(target: DataFrame, changes: DataFrame, keys: list[str], value_col
         (settle(c, F.col(f"t.{c}"), None) if c in value_cols else F.col(f"t.{c}")).alias(c)
         for c in target.columns])
 
-    inserts = ch.where(F.col("op") == "insert").dropDuplicates([change_id]) \
+    inserts = ch.where(F.col("op") == "insert").distinct() \
         .withColumn("_born", ordering)
     i = inserts.alias("i").join(per_key.alias("k"), null_safe_on(inserts, per_key, keys), "inner")
     added = i.where(F.col("k._del").isNull() | (F.col("i._born") > F.col("k._del"))).select(*[

@@ -15,7 +15,7 @@ import time
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-TOP_K_SALTS = 32
+TOP_K_FAN_IN = 256
 
 
 def glob_to_regex(glob: str) -> str:
@@ -99,17 +99,21 @@ def list_items(dump: DataFrame) -> DataFrame:
 
 
 def top_k_per_key(frame: DataFrame, key: str, order: list[Column], k: int, rank_col: str = "_rank",
-                  salts: int = TOP_K_SALTS) -> DataFrame:
+                  fan_in: int = TOP_K_FAN_IN) -> DataFrame:
     """The first ``k`` rows of each key by ``order`` (which must be total), 0-based rank.
 
-    Stage one ranks within (key, salt) groups and keeps k per group; stage two
-    ranks the at most ``k * salts`` survivors per key.
+    Ranking is staged so no window partition grows with a hot key: first
+    within (key, input partition), a group bounded by the input split; then
+    within (key, input partition mod ``fan_in``) over at most ``k`` survivors
+    per split; finally within the key over at most ``k * fan_in`` rows.
     """
-    salted = frame.withColumn("_salt", F.abs(F.xxhash64(*frame.columns)) % salts)
-    w1 = Window.partitionBy(key, "_salt").orderBy(*order)
-    cand = salted.withColumn("_r1", F.row_number().over(w1)).where(F.col("_r1") <= k).drop("_r1", "_salt")
-    w2 = Window.partitionBy(key).orderBy(*order)
-    return cand.withColumn(rank_col, F.row_number().over(w2) - 1).where(F.col(rank_col) < k)
+    staged = frame.withColumn("_part", F.spark_partition_id())
+    for group in (F.col("_part"), F.col("_part") % fan_in):
+        w = Window.partitionBy(F.col(key), group).orderBy(*order)
+        staged = staged.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k).drop("_r")
+    w = Window.partitionBy(key).orderBy(*order)
+    return (staged.drop("_part").withColumn(rank_col, F.row_number().over(w) - 1)
+            .where(F.col(rank_col) < k))
 
 
 def rank_range(zset: DataFrame, start: int, stop: int) -> DataFrame:

@@ -39,7 +39,7 @@ def upsert_set(spark: SparkSession, root: str) -> DataFrame:
 def array_push(spark: SparkSession, root: str) -> DataFrame:
     """Push changes append their labels to every matching account's labels."""
     target = table(spark, root, "accounts").select("row_id", "acct_no", "branch", "labels")
-    pushes = _changes(spark, root, "push").dropDuplicates(["change_id"])
+    pushes = _changes(spark, root, "push").distinct()
     return _save(ch.array_push(target, pushes, ACCOUNT_KEY, ["labels"], CHANGE_ORDER), "array-push")
 
 

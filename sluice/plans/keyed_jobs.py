@@ -100,7 +100,7 @@ def list_append(spark: SparkSession, root: str) -> DataFrame:
     name = "queue:main"
     existing = kv.list_items(_dump(spark, root).where(F.col("key") == name))
     pushes = (table(spark, root, "account_changes").where(F.col("op") == "push")
-              .dropDuplicates(["change_id"])
+              .distinct()
               .select(F.lit(name).alias("key"), F.col("acct_no").alias("value"), "seq", "change_id"))
     added = ch.append_positions(existing, pushes, "key", ["seq", "change_id"])
     return existing.select("pos", "value").unionByName(added.select("pos", "value"))
