@@ -44,11 +44,12 @@ def fill_by_elimination(facts: DataFrame, group: str, attr: str, domain: list) -
     Applies only when exactly one fact of the group has ``attr`` NULL and
     exactly one value of ``domain`` is used by no fact of the group.
     """
-    dom = F.array(*[F.lit(v) for v in domain])
+    # One count per domain value: fixed-width aggregates, however large a group.
+    uses = [F.count(F.when(F.col(attr) == F.lit(v), 1)).alias(f"_u{i}") for i, v in enumerate(domain)]
+    free = F.array_compact(F.array(*[F.when(F.col(f"_u{i}") == 0, F.lit(v)) for i, v in enumerate(domain)]))
     summary = (facts.groupBy(group)
-               .agg(F.count(F.when(F.col(attr).isNull(), 1)).alias("_missing"),
-                    F.collect_set(F.col(attr)).alias("_used"))
-               .withColumn("_free", F.array_except(dom, F.col("_used")))
+               .agg(F.count(F.when(F.col(attr).isNull(), 1)).alias("_missing"), *uses)
+               .withColumn("_free", free)
                .where((F.col("_missing") == 1) & (F.size("_free") == 1))
                .select(group, F.get(F.col("_free"), 0).alias("_fill")))
     joined = facts.join(summary, group, "left")
