@@ -65,26 +65,31 @@ def upsert_set(target: DataFrame, changes: DataFrame, keys: list[str], cols: lis
 
 
 def array_push(target: DataFrame, changes: DataFrame, keys: list[str], push_cols: list[str],
-               order: list[str]) -> DataFrame:
+               order: list[str], push_key: str | None = None) -> DataFrame:
     """Append each change's values to the same-named arrays of matching target rows.
 
     Old arrays (NULL taken as empty) are followed by every matching change's
     elements, changes in ``order``, elements in their order; duplicates stay.
     Target rows without a change are unchanged; unmatched changes are dropped.
+    With ``push_key``, each matching change instead appends one struct of
+    ``push_cols`` to the target's ``push_key`` array.
     """
     ordering = F.struct(*[F.col(o) for o in order])
+    if push_key is None:
+        pieces = {c: F.coalesce(F.col(c), F.array()) for c in push_cols}
+    else:
+        pieces = {push_key: F.array(F.struct(*[F.col(c) for c in push_cols]))}
     pushed = (changes.groupBy(*keys)
-              .agg(*[F.array_sort(F.collect_list(F.struct(ordering.alias("o"),
-                                                          F.coalesce(F.col(c), F.array()).alias("v"))))
-                     .alias(f"_p_{c}") for c in push_cols])
+              .agg(*[F.array_sort(F.collect_list(F.struct(ordering.alias("o"), v.alias("v")))).alias(f"_p_{c}")
+                     for c, v in pieces.items()])
               .withColumn("_hit", F.lit(True)))
     joined = target.alias("t").join(pushed.alias("c"), null_safe_on(target, pushed, keys), "left")
     out = []
     for name in target.columns:
-        if name in push_cols:
+        if name in pieces:
             new = F.flatten(F.transform(F.col(f"c._p_{name}"), lambda s: s["v"]))
-            out.append(F.when(F.col("c._hit").isNotNull(),
-                              F.concat(F.coalesce(F.col(f"t.{name}"), F.array().cast("array<string>")), new))
+            old = F.coalesce(F.col(f"t.{name}"), F.array().cast(target.schema[name].dataType))
+            out.append(F.when(F.col("c._hit").isNotNull(), F.concat(old, new))
                        .otherwise(F.col(f"t.{name}")).alias(name))
         else:
             out.append(F.col(f"t.{name}").alias(name))

@@ -126,3 +126,12 @@ def test_bulk_apply_job_on_table_matches_brute_force(spark, sf01):
     got = sorted(repr((r.row_id, (r.acct_no, r.branch), (r.holder, r.level, r.city),
                        tuple(r.labels) if r.labels is not None else None)) for r in C.bulk_apply(spark, sf01).collect())
     assert got == want
+
+
+def test_array_push_into_named_struct_array(spark):
+    target = spark.createDataFrame([(1, None), (2, [("old", 0)])], "k int, log array<struct<v:string,n:int>>")
+    changes = spark.createDataFrame([(1, 2, "b", 2), (1, 1, "a", 1), (2, 1, "c", 3), (9, 1, "z", 9)],
+                                    "k int, seq int, v string, n int")
+    got = {r.k: [tuple(x) for x in r.log] for r in
+           ch.array_push(target, changes, ["k"], ["v", "n"], ["seq"], push_key="log").collect()}
+    assert got == {1: [("a", 1), ("b", 2)], 2: [("old", 0), ("c", 3)]}
