@@ -79,6 +79,17 @@ def infer_map_fields(spark: SparkSession, root: str) -> DataFrame:
     return stats.select("path", "max_keys", "distinct_keys", "wide_objects", vt.alias("value_type"), "as_map")
 
 
+def schema_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Top-level fields whose value kinds change between days of the collection.
+
+    The day is read from the first eight hex digits of the ObjectId (seconds
+    since the epoch, UTC), so no stored date column is needed.
+    """
+    parsed = _parsed(spark, root)
+    day = F.to_date(F.timestamp_seconds(F.conv(F.substring("_id", 1, 8), 16, 10).cast("long")))
+    return D.field_drift(parsed, day)
+
+
 def collection_scan(spark: SparkSession, root: str) -> DataFrame:
     """The whole collection read as a typed table with the inferred schema."""
     docs = _docs(spark, root)

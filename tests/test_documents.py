@@ -6,6 +6,7 @@ from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from sluice.operators import documents as D
 from sluice.plans import document_jobs as J
@@ -138,3 +139,33 @@ def test_conform_matches_brute_force(spark, sf01):
     assert set(got) == set(want)
     diffs = [k for k in want if got[k] != want[k]]
     assert not diffs, [(k, got[k], want[k]) for k in diffs[:3]]
+
+
+def test_schema_drift_matches_brute_force(spark, sf01):
+    from datetime import datetime, timezone
+    kinds = {}
+    docs = Counter()
+    for _id, d in _docs():
+        day = datetime.fromtimestamp(int(_id[:8], 16), timezone.utc).date()
+        for k, v in d.items():
+            kinds.setdefault(k, {}).setdefault(day, set()).add(_kind(v))
+            docs[(k, day)] += 1
+    want = {(k, day): (sorted(ks), docs[(k, day)])
+            for k, by_day in kinds.items() if len({tuple(sorted(x)) for x in by_day.values()}) > 1
+            for day, ks in by_day.items()}
+    got = {(r.field, r.day): (r.kinds, r.docs) for r in J.schema_drift(spark, sf01).collect()}
+    assert want
+    assert got == want
+
+
+def test_schema_drift_small(spark):
+    rows = [("6900a000" + "0" * 16, '{"a": 1, "b": "x"}'),
+            ("6900a001" + "0" * 16, '{"a": 2, "b": null}'),
+            ("6901f000" + "0" * 16, '{"a": "one", "b": "y"}'),
+            ("6901f001" + "0" * 16, '{"b": "z", "b": 5}')]
+    df = spark.createDataFrame(rows, "_id string, doc string")
+    day = F.to_date(F.timestamp_seconds(F.conv(F.substring("_id", 1, 8), 16, 10).cast("long")))
+    got = sorted((r.field, str(r.day), r.kinds, r.docs)
+                 for r in D.field_drift(D.parse_documents(df), day).collect())
+    assert got == [("a", "2025-10-28", ["int"], 2), ("a", "2025-10-29", ["string"], 1),
+                   ("b", "2025-10-28", ["null", "string"], 2), ("b", "2025-10-29", ["int", "string"], 2)]
