@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.near_duplicates import near_duplicate_groups
 from sluice.llm.repeats import remove_repeats
 from sluice.sources.tables import read_table
 
@@ -16,6 +17,12 @@ def one_line(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " "))
 
 
+def similar_documents(spark: SparkSession, root: str) -> DataFrame:
+    """The group of near-duplicate documents that each document belongs to."""
+    groups = near_duplicate_groups(read_table(spark, root, "documents"))
+    return groups.select(F.col("doc").alias("doc_id"), "n_shingles", F.col("component").alias("component_id"))
+
+
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What each document keeps once passages of 50 words that an earlier one has are removed."""
     kept = remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
