@@ -41,7 +41,7 @@ SIMILARITY = 80
 """Linked from this percentage on."""
 SPARE = 0.15
 """Spare credits as a share of the largest difference."""
-CHANCE_MATCH_COST = 20
+CHANCE_MATCH_COST = 12
 """Cost of a segment so small that unrelated sets may share it, in rows."""
 ROWS_PER_BATCH = 200_000
 
