@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.near_duplicates import near_duplicate_groups
+from sluice.llm.quality import quality_verdicts
 from sluice.llm.repeats import remove_repeats
 from sluice.sources.tables import read_table
 
@@ -17,6 +18,13 @@ def one_line(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " "))
 
 
+def document_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Text measures of each document and whether the quality rules keep it."""
+    rated = quality_verdicts(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
+    return rated.select(F.col("doc").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                        "n_repeat_words", "base_failed", "kept")
+
+
 def similar_documents(spark: SparkSession, root: str) -> DataFrame:
     """The group of near-duplicate documents that each document belongs to."""
     groups = near_duplicate_groups(read_table(spark, root, "documents"))
