@@ -5,6 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sluice.llm.chat import format_chats, read_loss_text, read_turns
+from sluice.llm.licenses import find_licenses, known_licenses
+from sluice.llm.mixing import mixing_order
 from sluice.llm.near_duplicates import near_duplicate_groups
 from sluice.llm.quality import quality_verdicts
 from sluice.llm.repeats import remove_repeats
@@ -18,6 +21,32 @@ def one_line(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " "))
 
 
+def chat_digests(turns: DataFrame) -> DataFrame:
+    """Formats conversations, then reads turns and trained text back and fingerprints them.
+
+    ``turns`` has ``conv_id, turn, role, text``.
+    """
+    chats = format_chats(turns.select("conv_id", "turn", "role", "text"), content_col="text")
+    said = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return (chats.select("conversation", "formatted", read_turns(F.col("formatted")).alias("turns"),
+                         read_loss_text(F.col("segments")).alias("loss"))
+            .select(F.col("conversation").alias("conv_id"), F.size("turns").cast("long").alias("n_turns"),
+                    F.sha2(F.array_join(said, ""), 256).alias("turns_sha256"),
+                    F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+                    F.length("formatted").cast("long").alias("formatted_chars")))
+
+
+def document_licenses(spark: SparkSession, root: str) -> DataFrame:
+    """Known licences that documents are, or that they have a notice of."""
+    found = find_licenses(read_table(spark, root, "documents"), known_licenses(spark))
+    return found.withColumnRenamed("doc", "doc_id")
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """The place of each document in a mix that gives small sources more than their share."""
+    return mixing_order(read_table(spark, root, "documents")).withColumnRenamed("doc", "doc_id")
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Text measures of each document and whether the quality rules keep it."""
     rated = quality_verdicts(read_table(spark, root, "documents"), read_table(spark, root, "labels"))
