@@ -9,7 +9,8 @@ segment (the pigeonhole principle), so equal segments find every linked pair:
   shingle, found through its one-deletion neighbourhood, is worth two.  H + 1 credits are
   needed.  ``allocate`` chooses how many segments of either kind a band gets by what they
   cost in rows and chance matches: small sets get neighbourhoods, large ones plain segments.
-* Larger bands get spare credits.  Each set spends them on leaving out its most frequent
+* Larger bands get spare credits.  Linked sets then share several segments, which rules out
+  most sets that share one by chance.  Each set also leaves out as many of its most frequent
   segments, such as those within a passage that many texts share.
 * Segments too empty to tell texts apart are written only by sets that have no other hits
   to offer.
@@ -41,7 +42,7 @@ SIMILARITY = 80
 """Linked from this percentage on."""
 SPARE = 0.15
 """Spare credits as a share of the largest difference."""
-CHANCE_MATCH_COST = 12
+CHANCE_MATCH_COST = 6
 """Cost of a segment so small that unrelated sets may share it, in rows."""
 ROWS_PER_BATCH = 200_000
 
@@ -199,6 +200,10 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     shared = store(texts.mapInArrow(_write_keys(similarity), "key long, item long, spare int").repartition("key")
                    .sortWithinPartitions("key", "item").mapInArrow(_shared, "key long, item long, spare int"), "shared")
 
+    # Linked sets share more credits than either may spare, so a set with fewer in all links with none.
+    band = F.col("key").bitwiseAND(254)
+    credits = F.sum(1 + F.col("key").bitwiseAND(1)).over(Window.partitionBy("item", band))
+    shared = store(shared.withColumn("credits", credits).where("credits > spare").drop("credits"), "candidates")
     sizes = shared.groupBy("key").agg(F.count("*").alias("size"))
     costliest = Window.partitionBy("item", F.col("key").bitwiseAND(255)).orderBy(F.desc("size"), "key")
     kept = (shared.join(sizes, "key").withColumn("rank", F.row_number().over(costliest))
