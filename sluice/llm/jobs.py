@@ -2,20 +2,31 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.llm.chat import format_chats, read_loss_text, read_turns
 from sluice.llm.licenses import find_licenses, known_licenses
+from sluice.llm.main_text import extract_main_text
 from sluice.llm.mixing import mixing_order
 from sluice.llm.near_duplicates import near_duplicate_groups
+from sluice.llm.nearest import nearest_vectors
+from sluice.llm.packing import pack_documents
 from sluice.llm.quality import quality_verdicts
 from sluice.llm.repeats import remove_repeats
+from sluice.llm.token_counts import count_tokens
 from sluice.sources.tables import read_table
 
 SPACES = r"[\x20\x09-\x0D]+"
 
 
+def tokenizer_file(name: str, folder: str | None = None) -> str:
+    """A tokenizer file in ``folder``, by default the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
+
+
 def one_line(text: Column) -> Column:
     """The words of a text joined by single spaces."""
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), SPACES, " "))
@@ -42,6 +53,30 @@ def document_licenses(spark: SparkSession, root: str) -> DataFrame:
     return found.withColumnRenamed("doc", "doc_id")
 
 
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of each web page."""
+    return extract_main_text(read_table(spark, root, "pages").select("page_id", "url", "html"))
+
+
+def token_counts(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Words and unigram tokens of each document, to size a training run."""
+    counts = count_tokens(read_table(spark, root, "documents"), tokenizer_file("piece_bpe_32k.model", tokenizers))
+    return counts.withColumnRenamed("doc", "doc_id")
+
+
+def packed_sequences(spark: SparkSession, root: str, tokenizers: str | None = None) -> DataFrame:
+    """Where the tokens of each document lie in training sequences of 2048 tokens."""
+    pieces = pack_documents(read_table(spark, root, "documents"), tokenizer_file("word_bpe_49k.json", tokenizers))
+    return pieces.select(F.col("doc").alias("doc_id"), "start", "length", F.crc32("ids").alias("ids_crc32"),
+                         "doc_tokens", "sequence_id", "offset")
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one."""
+    found = nearest_vectors(read_table(spark, root, "embeddings"), "id % 20 = 0")
+    return found.withColumnRenamed("id", "vec_id")
+
+
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """The place of each document in a mix that gives small sources more than their share."""
     return mixing_order(read_table(spark, root, "documents")).withColumnRenamed("doc", "doc_id")
