@@ -15,10 +15,11 @@ segment (the pigeonhole principle), so equal segments find every linked pair:
 * Segments too empty to tell texts apart are written only by sets that have no other hits
   to offer.
 
-Sets that share a segment are first compared with the smallest id in their group.  Whatever
+Sets that share a segment are first compared with one central set of their group.  Whatever
 is linked by then needs no more comparing, so a large group of near copies costs a number
-of comparisons in proportion to its size.  Remaining pairs are compared one by one.  Every
-comparison intersects whole sets.
+of comparisons in proportion to its size.  Only groups that are not connected by then, such
+as those of texts that are a little less similar than asked for, are compared in full, block
+by block in separate tasks.  Every comparison intersects whole sets.
 """
 
 from __future__ import annotations
@@ -40,11 +41,13 @@ from sluice.llm.words import FOLDED, mix, text_bytes, windows, word_ids
 SHINGLE_WORDS = 5
 SIMILARITY = 80
 """Linked from this percentage on."""
-SPARE = 0.15
+SPARE = 0.3
 """Spare credits as a share of the largest difference."""
 CHANCE_MATCH_COST = 6
 """Cost of a segment so small that unrelated sets may share it, in rows."""
 ROWS_PER_BATCH = 200_000
+BLOCK_SETS = 400
+"""Sets per block when what is left of a group is compared."""
 
 
 def shingles(data: np.ndarray, size: int = SHINGLE_WORDS) -> np.ndarray:
@@ -127,27 +130,31 @@ def _describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _batch([batch.column(0), [len(x) for x in found], [_set_id(x) if len(x) else None for x in found]], SETS)
 
 
-def _write_keys(similarity: int):
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        starts, parts, held = band_starts(similarity), [], 0
-        for batch in batches:
-            for data in text_bytes(batch.column(1)):
-                found = shingles(data)
-                if not len(found):
-                    continue
-                item, band = _set_id(found), int(np.searchsorted(starts, len(found), "right")) - 1
-                below = band > 0 and len(found) * similarity <= (int(starts[band]) - 1) * 100
-                for b in (band, band - 1)[:1 + below]:
-                    keys, spare = segment_keys(found, b, similarity)
-                    parts.append((keys, np.full(len(keys), item), np.full(len(keys), spare, np.int32)))
-                    held += len(keys)
-                if held >= ROWS_PER_BATCH:
-                    yield _batch([np.concatenate(c) for c in zip(*parts)], KEYS)
-                    parts, held = [], 0
-        if parts:
+def _write_keys(found: Iterator[tuple[int, np.ndarray]], similarity: int) -> Iterator[pa.RecordBatch]:
+    """Keys of sets, given with their ids, in bounded batches."""
+    starts, parts, held = band_starts(similarity), [], 0
+    for item, values in found:
+        band = int(np.searchsorted(starts, len(values), "right")) - 1
+        below = band > 0 and len(values) * similarity <= (int(starts[band]) - 1) * 100
+        for b in (band, band - 1)[:1 + below]:
+            keys, spare = segment_keys(values, b, similarity)
+            parts.append((keys, np.full(len(keys), item), np.full(len(keys), spare, np.int32)))
+            held += len(keys)
+        if held >= ROWS_PER_BATCH:
             yield _batch([np.concatenate(c) for c in zip(*parts)], KEYS)
+            parts, held = [], 0
+    if parts:
+        yield _batch([np.concatenate(c) for c in zip(*parts)], KEYS)
+
+
+def _keys_of_texts(similarity: int):
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray]]:
+        for batch in batches:
+            for data in text_bytes(batch.column(0)):
+                if len(found := shingles(data)):
+                    yield _set_id(found), found
 
-    return rows
+    return lambda batches: _write_keys(sets(batches), similarity)
 
 
 def _shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -186,6 +193,63 @@ def _linked(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").where(both * 100 >= (total - both) * similarity).select("a", "b")
 
 
+def _groups(keys: DataFrame) -> DataFrame:
+    """``key, item, low``: sets that may link, with one set of each group to compare the others with."""
+    shared = store(keys.repartition("key").sortWithinPartitions("key", "item")
+                   .mapInArrow(_shared, "key long, item long, spare int"), "shared")
+    # Linked sets share more credits than either may spare, so a set with fewer in all links with none.
+    # Of the others, each set leaves out its most frequent plain segments, as many as it may spare.
+    own = Window.partitionBy("item", F.col("key").bitwiseAND(254))
+    sizes = shared.groupBy("key").agg(F.count("*").alias("size"))
+    kept = (shared.join(sizes, "key")
+            .withColumn("credits", F.sum(1 + F.col("key").bitwiseAND(1)).over(own))
+            .withColumn("weight", F.sum("size").over(own))
+            .withColumn("rank", F.row_number().over(own.orderBy(F.col("key").bitwiseAND(1), F.desc("size"), "key")))
+            .where("credits > spare and (rank > spare or key & 1 = 1)").select("key", "item", "weight"))
+    # The set with the most company is the likeliest to link with the others.
+    first = (kept.groupBy("key").agg(F.max(F.struct("weight", "item"))["item"].alias("low"), F.count("*").alias("n"))
+             .where("n > 1").select("key", "low"))
+    return store(kept.select("key", "item").join(first, "key"), "groups")
+
+
+def _compare(similarity: int):
+    """Links between unconnected parts in one pair of blocks; sets with side 0 and 2, or 1 throughout."""
+    def links(table: pa.Table) -> pa.Table:
+        item, part, side = (table[c].to_numpy() for c in ("item", "part", "side"))
+        values = table["shingles"].combine_chunks()
+        size = np.diff(values.offsets.to_numpy())
+        _, code, seen = np.unique(values.flatten().to_numpy(), return_inverse=True, return_counts=True)
+        column = np.cumsum(seen > 1) - 1
+        row, common = np.repeat(np.arange(len(item)), size), seen[code] > 1
+        row, code = row[common], column[code[common]]
+        both = np.zeros((len(item), len(item)), np.float32)
+        for start in range(0, int((seen > 1).sum()), 4096):
+            at = (code >= start) & (code < start + 4096)
+            member = np.zeros((len(item), 4096), np.float32)
+            member[row[at], code[at] - start] = 1
+            both += member @ member.T
+        total = size[:, None] + size[None, :] - both
+        close = (both * 100 >= total * similarity) & (part[:, None] != part[None, :]) & (side[:, None] + side[None, :] == 2)
+        a, b = np.nonzero(np.triu(close))
+        return pa.table({"a": item[a], "b": item[b]})
+
+    return links
+
+
+def _links_left(groups: DataFrame, joined: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links between sets that share a group but are not connected yet."""
+    placed = store(groups.select("low", "item").distinct().join(joined.withColumnRenamed("node", "item"), "item", "left")
+                   .select("low", "item", F.coalesce("component", "item").alias("part")), "placed")
+    still_open = (placed.groupBy("low").agg(F.min("part").alias("x"), F.max("part").alias("y"), F.count("*").alias("n"))
+                  .where("x < y").select("low", F.ceil(F.col("n") / BLOCK_SETS).cast("int").alias("blocks")))
+    own, other = F.col("own"), F.col("other")
+    dealt = (placed.join(still_open, "low").withColumn("own", F.pmod(F.xxhash64("item"), F.col("blocks")).cast("int"))
+             .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+             .select("low", "item", "part", F.least(own, other).alias("i"), F.greatest(own, other).alias("j"),
+                     F.when(own == other, 1).when(own < other, 0).otherwise(2).alias("side")))
+    return dealt.join(sets, "item").groupBy("low", "i", "j").applyInArrow(_compare(similarity), "a long, b long")
+
+
 def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                           similarity: int = SIMILARITY) -> DataFrame:
     """``doc, n_shingles, component`` for every row: the group of texts that links connect.
@@ -197,20 +261,7 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
     texts = docs.select(F.col(quoted(id_col)).cast("long").alias("doc"),
                         F.col(quoted(text_col)).cast("binary").alias("data"))
     members = store(texts.mapInArrow(_describe, "doc long, n long, item long"), "sets")
-    shared = store(texts.mapInArrow(_write_keys(similarity), "key long, item long, spare int").repartition("key")
-                   .sortWithinPartitions("key", "item").mapInArrow(_shared, "key long, item long, spare int"), "shared")
-
-    # Linked sets share more credits than either may spare, so a set with fewer in all links with none.
-    band = F.col("key").bitwiseAND(254)
-    credits = F.sum(1 + F.col("key").bitwiseAND(1)).over(Window.partitionBy("item", band))
-    shared = store(shared.withColumn("credits", credits).where("credits > spare").drop("credits"), "candidates")
-    sizes = shared.groupBy("key").agg(F.count("*").alias("size"))
-    costliest = Window.partitionBy("item", F.col("key").bitwiseAND(255)).orderBy(F.desc("size"), "key")
-    kept = (shared.join(sizes, "key").withColumn("rank", F.row_number().over(costliest))
-            .where("rank > spare or key & 1 = 1").select("key", "item"))
-    low = kept.groupBy("key").agg(F.min("item").alias("low"), F.max("item").alias("high")).where("low < high")
-    groups = store(kept.join(low.select("key", "low"), "key"), "groups")
-
+    groups = _groups(texts.select("data").mapInArrow(_keys_of_texts(similarity), "key long, item long, spare int"))
     wanted = groups.select("item").distinct().join(
         members.where("item is not null").groupBy("item").agg(F.min("doc").alias("doc")), "item")
     sets = store(texts.join(wanted, "doc").select("item", "data").mapInArrow(_gather, "item long, shingles array<long>"),
@@ -219,16 +270,8 @@ def near_duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str
                    sets, similarity)
     joined = connected_components(near)
 
-    placed = store(groups.where("item != low").join(joined.withColumnRenamed("node", "item"), "item", "left")
-                   .select("key", "item", F.coalesce("component", "item").alias("part")), "placed")
-    parts = placed.select("key", "part").distinct()
-    apart = parts.alias("p").join(parts.alias("q"), F.expr("p.key = q.key and p.part < q.part")).select(
-        F.col("p.key").alias("key"), F.col("p.part").alias("part"), F.col("q.part").alias("other"))
-    rest = (apart.join(placed.withColumnRenamed("item", "a"), ["key", "part"])
-            .join(placed.select("key", F.col("part").alias("other"), F.col("item").alias("b")), ["key", "other"])
-            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     linked = connected_components(joined.select(F.col("node").alias("a"), F.col("component").alias("b"))
-                                  .unionAll(_linked(rest, sets, similarity)))
+                                  .unionAll(_links_left(groups, joined, sets, similarity)))
 
     grouped = (members.join(linked.withColumnRenamed("node", "item"), "item", "left")
                .select("doc", "n", F.coalesce("component", "item").alias("part")))
