@@ -49,12 +49,18 @@ def sql_expression(fn_name: str, value: str, scale: str) -> str:
 def exact_ratio(value: Column, numerator: Column, denominator: Column, scale: int = 6) -> Column:
     """``value * numerator / denominator`` rounded half up to ``scale`` places, exactly.
 
-    The product is formed at full scale (the operands are narrowed to types
-    whose product fits 38 digits), and the division is planned with a result
-    scale of exactly ``scale``, so the quotient is rounded once.
+    A product of two wide decimals can need more than 38 digits.  The whole and
+    the fractional part of the numerator are therefore multiplied apart, and what
+    divides evenly is taken out first.  The rest has room for all its digits and is
+    rounded once.  ``value`` may have 18 digits before the point and 4 after it,
+    ``numerator`` 13 and 8.
     """
-    v = value.cast("decimal(19,4)")
-    n = numerator.cast("decimal(19,8)")
-    product = (v * n).cast("decimal(38,12)")
-    d = denominator.cast(f"decimal({32 + scale - 12 + scale},{scale})")
-    return (product / d).cast(f"decimal(38,{scale})")
+    v = value.cast("decimal(22,4)")
+    whole = F.when(numerator >= 0, F.floor(numerator)).otherwise(F.ceil(numerator)).cast("decimal(14,0)")
+    part = (numerator - whole).cast("decimal(9,8)")
+    d = denominator.cast("decimal(10,0)")
+    large = (v * whole).cast("decimal(38,4)")
+    rest = large % d
+    even = ((large - rest).cast("decimal(32,0)") / d).cast(f"decimal(38,{scale})")
+    small = (rest + v * part).cast("decimal(38,12)") / denominator.cast(f"decimal({32 + scale - 12 + scale},{scale})")
+    return (even + small.cast(f"decimal(38,{scale})")).cast(f"decimal(38,{scale})")

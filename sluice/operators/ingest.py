@@ -24,9 +24,9 @@ REJECTS = "_rejects"
 MALFORMED_FIELD = "__malformed__"
 
 # Text accepted by integer columns: an optional sign, then digits only.
-INTEGER_TEXT = r"^[+-]?[0-9]+$"
+INTEGER_TEXT = r"\A[+-]?[0-9]+\z"
 # Text accepted by double columns: plain decimal notation with '.' (or 'NaN').
-DECIMAL_TEXT = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"
+DECIMAL_TEXT = r"\A[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\z"
 
 FormatParser = Callable[[Column, TopicBinding], tuple[Column, Column]]
 
@@ -169,20 +169,20 @@ def _by_topic(spec: IngestSpec, pick: Callable[[TopicBinding], Column]) -> Colum
 
 
 def dispatch(messages: DataFrame, spec: IngestSpec, dedupe: bool = True,
-             keep: tuple[str, ...] = ()) -> DataFrame:
+             keep: tuple[str, ...] = ("value",)) -> DataFrame:
     """Keep records of bound topics and tag each with its own topic's binding.
 
     Adds ``table_name``, ``format`` and ``n_columns``.  With ``dedupe``,
     redelivered copies (same topic, partition, offset) collapse to one row.
-    Copies repeat exactly, so this is a ``distinct`` over the coordinates, the
-    value and the ``keep`` columns: a hash aggregate with a map-side partial
-    step, shuffling each distinct record once.
+    Copies repeat exactly, so this is a ``distinct`` over the coordinates and
+    the ``keep`` columns: a hash aggregate with a map-side partial step,
+    shuffling each distinct record once.
     """
     check_formats(spec)
     topics = spec.topics()
     out = messages.where(F.col("topic").isin(topics))
     if dedupe:
-        out = out.select(*SOURCE_KEY, "value", *keep).distinct()
+        out = out.select(*SOURCE_KEY, *keep).distinct()
     return out.withColumns({
         "table_name": _by_topic(spec, lambda b: F.lit(b.table)),
         "format": _by_topic(spec, lambda b: F.lit(b.format)),
@@ -221,7 +221,35 @@ def parse(dispatched: DataFrame, spec: IngestSpec) -> DataFrame:
     short = delimited_short(spec, counted)
     reason = (F.when(value.isNull(), F.lit("no_value"))
               .when(short, F.lit("short")))
-    return out.withColumn("reason", reason)
+    return attach_codes(out.withColumn("reason", reason), spec)
+
+
+def code_column(column: str) -> str:
+    """Where a parsed row keeps the standard code found for ``column``."""
+    return f"_code_{column}"
+
+
+def attach_codes(parsed: DataFrame, spec: IngestSpec) -> DataFrame:
+    """Look up the standard codes of parsed rows, one join per column that has any.
+
+    The code table has one row per topic, column and raw value, so the join
+    keeps the rows as they are whatever its size; small tables are broadcast.
+    """
+    for column in sorted({c for t, c in spec.coded if t in spec.bindings}):
+        ranks = {t: c.rank for t, b in spec.bindings.items() for c in b.columns if c.name == column and (t, column) in spec.coded}
+        if not ranks:
+            continue
+        raw = None
+        for topic, rank in sorted(ranks.items()):
+            here, value = F.col("topic") == topic, F.get(F.col("fields"), rank - 1)
+            raw = F.when(here, value) if raw is None else raw.when(here, value)
+        codes = spec.codes.where((F.col("column_name") == column) & F.col("topic_name").isin(list(ranks))).select(
+            F.col("topic_name").alias("_topic"), F.col("source_code").alias("_source"),
+            F.coalesce("target_code", F.lit("")).alias(code_column(column)))
+        parsed = (parsed.withColumn("_raw", raw)
+                  .join(codes, (F.col("topic") == F.col("_topic")) & (F.col("_raw") == F.col("_source")), "left")
+                  .drop("_topic", "_source", "_raw"))
+    return parsed
 
 
 def delimited_count(value: Column, delimiter: str) -> Column:
@@ -244,30 +272,13 @@ def bind_raw(columns) -> dict[str, Column]:
     return {c.name: F.get(F.col("fields"), c.rank - 1) for c in columns}
 
 
-def _literal_map(mapping: dict[str, str | None]) -> Column:
-    items = []
-    for k in sorted(mapping):
-        v = mapping[k]
-        items += [F.lit(k), F.lit(v) if v is not None else F.lit(None).cast("string")]
-    return F.create_map(*items)
-
-
 def map_code(raw: Column, column: str, spec: IngestSpec, topics: list[str]) -> Column:
-    """Replace a raw value by its standard code for (record topic, column).
+    """Replace a raw value of a parsed row by its standard code, if there is one.
 
     Exact match, applied once (no chaining).  A code whose target is NULL blanks
     the value to ''.  Values without a code, NULL included, pass through.
     """
-    expr = None
-    for t in topics:
-        mapping = spec.code_map.get((t, column))
-        if not mapping:
-            continue
-        m = _literal_map(mapping)
-        cond = (F.col("topic") == F.lit(t)) & F.map_contains_key(m, raw)
-        val = F.coalesce(F.try_element_at(m, raw), F.lit(""))
-        expr = F.when(cond, val) if expr is None else expr.when(cond, val)
-    return raw if expr is None else expr.otherwise(raw)
+    return F.coalesce(code_column(column), raw) if any((t, column) in spec.coded for t in topics) else raw
 
 
 def cast_field(raw: Column, ctype: str, pattern: str | None) -> Column:
@@ -317,30 +328,11 @@ def table_rows(parsed: DataFrame, spec: IngestSpec, table: str,
                apply_code_map: bool = True, keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed rows of one target table: source coordinates plus its columns
     (and any ``keep`` columns of the envelope)."""
-    if spec.code_map_frame is not None and apply_code_map:
-        return _table_rows_joined(parsed, spec, table)
     cols = typed_columns(spec, table, apply_code_map)
     return (parsed.where((F.col("table_name") == table) & F.col("reason").isNull())
             .select(*SOURCE_KEY, *keep, *[v.alias(k) for k, v in cols.items()]))
 
 
-def _table_rows_joined(parsed: DataFrame, spec: IngestSpec, table: str) -> DataFrame:
-    """Code mapping by join, for code maps too large to fold into literals."""
-    columns = spec.tables()[table]
-    cm = spec.code_map_frame.where(F.col("topic_name").isin(spec.topics(table)))
-    df = (parsed.where((F.col("table_name") == table) & F.col("reason").isNull())
-          .select(*SOURCE_KEY, *[v.alias(k) for k, v in bind_raw(columns).items()]))
-    for c in columns:
-        m = cm.where(F.col("column_name") == c.name).select(
-            F.col("topic_name").alias("_cm_t"), F.col("source_code").alias("_cm_s"),
-            F.col("target_code").alias("_cm_v"), F.lit(True).alias("_cm_hit"))
-        df = (df.join(m, (F.col("topic") == F.col("_cm_t")) & (F.col(c.name) == F.col("_cm_s")), "left")
-              .withColumn(c.name, F.when(F.col("_cm_hit"), F.coalesce("_cm_v", F.lit(""))).otherwise(F.col(c.name)))
-              .drop("_cm_t", "_cm_s", "_cm_v", "_cm_hit"))
-    return df.select(*SOURCE_KEY, *[cast_field(F.col(c.name), c.type, c.pattern)
-                                    .cast(spark_type(c.type)).alias(c.name) for c in columns])
-
-
 def rejects(parsed: DataFrame) -> DataFrame:
     """Messages of bound topics that cannot become rows, with the reason."""
     return (parsed.where(F.col("reason").isNotNull())

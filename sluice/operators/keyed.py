@@ -44,7 +44,7 @@ def glob_to_regex(glob: str) -> str:
         else:
             out.append(re.escape(ch))
         i += 1
-    return "(?s)^" + "".join(out) + "$"
+    return r"(?s)\A" + "".join(out) + "(?!.)"
 
 
 def keys_matching(dump: DataFrame, glob: str, kind: str | None = None) -> DataFrame:
@@ -61,6 +61,8 @@ def keys_matching(dump: DataFrame, glob: str, kind: str | None = None) -> DataFr
 def hashes_to_rows(items: DataFrame, fields: list[str], id_col: str, prefix: str | None) -> DataFrame:
     """One row per hash key with one column per named field (NULL when absent).
 
+    Keys that hold none of the fields give a row of NULLs.
+
     The field's latest write wins.  With ``prefix`` the id is the key text after
     it; otherwise the whole key.  Each column is a conditional ``max_by``, a
     partial aggregate, so a hash with many fields never sits in one task whole.
@@ -69,7 +71,7 @@ def hashes_to_rows(items: DataFrame, fields: list[str], id_col: str, prefix: str
              else F.col("key"))
     aggs = [F.max_by(F.col("value"), F.when(F.col("field") == F.lit(f), F.col("written_at"))).alias(f)
             for f in fields]
-    return (items.where(F.col("kind") == "hash").where(F.col("field").isin(fields))
+    return (items.where(F.col("kind") == "hash")
             .groupBy("key").agg(*aggs)
             .select(ident.alias(id_col), *fields))
 

@@ -20,18 +20,19 @@ def regex_filter(records: DataFrame, pattern: str, column: str = "value") -> Dat
     return records.where(F.coalesce(F.col(column).rlike(pattern), F.lit(False)))
 
 
-def route(records: DataFrame, routes: list[dict]) -> DataFrame:
+def route(records: DataFrame, routes: list[dict], keep: tuple[str, ...] = ()) -> DataFrame:
     """Copy each record once for every route whose source topic and regex it matches.
 
     ``routes`` are the rows of a small route spec (route, source_topic, regex,
     target_topic), read once per run and folded into literal expressions.
-    Output keeps key and value unchanged plus the source coordinates.
+    Output keeps key and value unchanged plus the source coordinates and the
+    ``keep`` columns.
     """
     routes = sorted(routes, key=lambda r: r["route"])
     if not routes:
-        return records.sparkSession.createDataFrame(
-            [], "route string, target_topic string, key string, value string, "
-                "source_topic string, partition int, offset bigint")
+        none = F.lit(None).cast("string")
+        return records.where("false").select(none.alias("route"), none.alias("target_topic"), "key", "value",
+                                             F.col("topic").alias("source_topic"), "partition", "offset", *keep)
     hits = [
         F.when((F.col("topic") == F.lit(r["source_topic"]))
                & F.coalesce(F.col("value").rlike(r["regex"]), F.lit(False)),
@@ -41,7 +42,7 @@ def route(records: DataFrame, routes: list[dict]) -> DataFrame:
     return (records.where(F.col("topic").isin(sources))
             .select("*", F.explode(F.array_compact(F.array(*hits))).alias("hit"))
             .select(F.col("hit.route").alias("route"), F.col("hit.target_topic").alias("target_topic"),
-                    "key", "value", F.col("topic").alias("source_topic"), "partition", "offset"))
+                    "key", "value", F.col("topic").alias("source_topic"), "partition", "offset", *keep))
 
 
 def publish_frame(routed: DataFrame) -> DataFrame:

@@ -114,8 +114,9 @@ def conform_documents(spark: SparkSession, root: str) -> DataFrame:
         "_id", *[F.when(F.col("_ok"), F.col(c)).alias(c) for c in CONFORM_SCHEMA.fieldNames()],
         F.when(~F.col("_ok"), F.col("_doc")).alias("doc"), outcome.alias("outcome"))
      .write.mode("overwrite").partitionBy("outcome").parquet(out))
-    return (spark.read.schema(T.StructType(CONFORM_SCHEMA.fields + [T.StructField("_id", T.StringType())]))
-            .parquet(f"{out}/outcome=ok").select("_id", *CONFORM_SCHEMA.fieldNames()))
+    stored = T.StructType(CONFORM_SCHEMA.fields + [T.StructField(c, T.StringType()) for c in ("_id", "outcome")])
+    return (spark.read.schema(stored).parquet(out).where(F.col("outcome") == "ok")
+            .select("_id", *CONFORM_SCHEMA.fieldNames()))
 
 
 def rows_to_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -230,9 +231,9 @@ def incremental_export_resume(spark: SparkSession, root: str) -> DataFrame:
 
 def extended_type_filter(spark: SparkSession, root: str) -> DataFrame:
     """Documents with an ObjectId between two hex literals, with the id's timestamp."""
-    from sluice.functions.extended import object_id, object_id_time
-    lo, hi = object_id("6ae800000000000000000000"), object_id("6AEA00000000000000000000")
-    oid = F.struct(F.col("_id").alias("oid"))
+    from sluice.functions.extended import object_id_time
+    # Ids are stored as lower-case hex, which sorts like the ids themselves and is filtered in the scan.
+    low, high = "6AE800000000000000000000".lower(), "6AEA00000000000000000000".lower()
     docs = _docs(spark, root)
-    return (docs.where((oid >= lo) & (oid < hi))
+    return (docs.where((F.col("_id") >= low) & (F.col("_id") < high))
             .select("_id", object_id_time(F.col("_id")).alias("oid_time")))

@@ -110,7 +110,7 @@ def topic_scan_job(spark: SparkSession, root: str) -> DataFrame:
 def topic_dispatch(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct record of a bound topic with its own binding's table and format."""
     spec = _spec_for(spark, root, with_code_map=False)
-    return ing.dispatch(messages(spark, root), spec).select(
+    return ing.dispatch(messages(spark, root), spec, keep=()).select(
         *SOURCE_KEY, "table_name", "format", F.col("n_columns").cast("int"))
 
 
@@ -143,33 +143,31 @@ def arity_filter(spark: SparkSession, root: str) -> DataFrame:
             .select(*SOURCE_KEY, F.col("n_fields").cast("int"), F.col("n_columns").cast("int")))
 
 
-def _bound_raw(spark, root, topic: str) -> tuple[DataFrame, IngestSpec]:
-    spec = _spec_for(spark, root, topics=[topic])
+def _bound_raw(spark, root, topic: str, mapped: bool = False) -> DataFrame:
+    spec = _spec_for(spark, root, topics=[topic], with_code_map=mapped)
     parsed = ing.parse(ing.dispatch(messages(spark, root), spec, dedupe=False), spec)
     table_name = spec.bindings[topic].table
     cols = spec.tables()[table_name]
     raw = ing.bind_raw(cols)
     ok = parsed.where(F.col("reason").isNull())
-    out = ok.select("topic", "partition", "offset", *[v.alias(k) for k, v in raw.items()])
-    return in_table_order(out, table_name), spec
+    if mapped:
+        raw = {k: ing.map_code(v, k, spec, [topic]) for k, v in raw.items()}
+    return in_table_order(ok.select("partition", "offset", *[v.alias(k) for k, v in raw.items()]), table_name)
 
 
 def bind_columns(spark: SparkSession, root: str) -> DataFrame:
     """Comma-delimited op records with fields named by column rank, as raw text."""
-    raw, _ = _bound_raw(spark, root, "ops_csv")
-    return raw.drop("topic")
+    return _bound_raw(spark, root, "ops_csv")
 
 
 def code_map(spark: SparkSession, root: str) -> DataFrame:
     """Raw op fields of the comma feed with standard codes substituted once."""
-    raw, spec = _bound_raw(spark, root, "ops_csv")
-    mapped = {c: ing.map_code(F.col(c), c, spec, ["ops_csv"]) for c in ["op_type", "op_count", "op_total"]}
-    return raw.select("partition", "offset", *[v.alias(k) for k, v in mapped.items()])
+    return _bound_raw(spark, root, "ops_csv", mapped=True).select("partition", "offset", "op_type", "op_count", "op_total")
 
 
 def typed_cast(spark: SparkSession, root: str) -> DataFrame:
     """Pipe-delimited op records cast to their spec types, without code mapping."""
-    spec = _spec_for(spark, root, topics=["ops_pipe"])
+    spec = _spec_for(spark, root, topics=["ops_pipe"], with_code_map=False)
     parsed = ing.parse(ing.dispatch(messages(spark, root), spec, dedupe=False), spec)
     return in_table_order(ing.table_rows(parsed, spec, OP_LOG, apply_code_map=False).drop("topic"), OP_LOG)
 
@@ -215,7 +213,7 @@ def daily_op_summary(spark: SparkSession, root: str) -> DataFrame:
 def ingest_topic_counts(spark: SparkSession, root: str) -> DataFrame:
     """Per bound topic: distinct records, ingested, rejected and all-blank rows."""
     spec = _spec_for(spark, root)
-    parsed = ing.parse(ing.dispatch(messages(spark, root), spec), spec)
+    parsed = ing.parse(ing.dispatch(messages(spark, root), spec, dedupe=False), spec)
     blank = None
     for table_name in spec.tables():
         cols = ing.typed_columns(spec.restricted_to(spec.topics(table_name)), table_name)
@@ -226,11 +224,10 @@ def ingest_topic_counts(spark: SparkSession, root: str) -> DataFrame:
         cond = F.col("table_name") == table_name
         blank = F.when(cond, all_blank) if blank is None else blank.when(cond, all_blank)
     ok = F.col("reason").isNull()
-    return (parsed.groupBy("topic")
-            .agg(F.count(F.lit(1)).alias("records"),
-                 F.count(F.when(ok, 1)).alias("ingested"),
-                 F.count(F.when(~ok, 1)).alias("rejected"),
-                 F.count(F.when(ok & blank, 1)).alias("blank_rows")))
+    records = parsed.select(*SOURCE_KEY, ok.alias("ok"), (ok & blank).alias("blank")).distinct()
+    return (records.groupBy("topic")
+            .agg(F.count(F.lit(1)).alias("records"), F.count_if("ok").alias("ingested"),
+                 F.count_if(~F.col("ok")).alias("rejected"), F.count_if("blank").alias("blank_rows")))
 
 
 def route_then_ingest(spark: SparkSession, root: str) -> DataFrame:
@@ -273,7 +270,8 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
     A feed-quality view: which feeds send short or empty messages, and when.
     """
     spec = _spec_for(spark, root, with_code_map=False)
-    parsed = ing.parse(ing.dispatch(messages(spark, root), spec, keep=("ts",)), spec)
+    parsed = ing.parse(ing.dispatch(messages(spark, root), spec, dedupe=False), spec)
     return (parsed.where(F.col("reason").isNotNull())
-            .groupBy("topic", "table_name", "reason", F.to_date("ts").alias("day"))
+            .select(*SOURCE_KEY, "table_name", "reason", F.to_date("ts").alias("day")).distinct()
+            .groupBy("topic", "table_name", "reason", "day")
             .agg(F.count(F.lit(1)).alias("messages")))

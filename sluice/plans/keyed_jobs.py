@@ -115,6 +115,6 @@ def sql_insert(spark: SparkSession, root: str) -> DataFrame:
               f"USING parquet OPTIONS (path '{path}')")
     spark.sql(f"""INSERT INTO person
                   SELECT CAST(_id AS BIGINT), name,
-                         CASE WHEN age RLIKE '^[+-]?[0-9]+$' THEN TRY_CAST(age AS INT) END
+                         CASE WHEN age RLIKE '\\\\A[+-]?[0-9]+\\\\z' THEN TRY_CAST(age AS INT) END
                   FROM {view}""")
     return spark.sql("SELECT id, name, age FROM person WHERE age >= 60")

@@ -3,22 +3,20 @@
 The spec tables are small and fixed.  ``spec_table`` is their DataFrame form (one
 row per bound topic and target column, in column order).  ``load_ingest_spec``
 reads them once per run into plain Python objects that the ingest operators turn
-into literal Spark expressions, so Catalyst constant-folds delimiters, patterns
-and code maps instead of joining against them for every message.
+into literal Spark expressions, so Catalyst constant-folds delimiters and patterns
+instead of joining against them for every message.  The code table may grow, so it
+stays a DataFrame that parsed rows are joined with.
 """
 
 from __future__ import annotations
 
 import re
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-HEX_SPEC = re.compile(r"^(?:[0-9A-Fa-f]{2})*$")
-
-# Largest code map folded into literal map expressions; larger maps are joined.
-LITERAL_CODE_MAP_LIMIT = 20_000
+HEX_SPEC = re.compile(r"(?:[0-9A-Fa-f]{2})*")
 
 
 def decode_hex_delimiter(spec: str | None) -> str | None:
@@ -29,7 +27,7 @@ def decode_hex_delimiter(spec: str | None) -> str | None:
     """
     if spec is None:
         return None
-    if not HEX_SPEC.match(spec) or spec == "":
+    if not HEX_SPEC.fullmatch(spec) or spec == "":
         raise ValueError(f"field_split {spec!r} is not an even number of hex digits")
     return "".join(chr(int(spec[i:i + 2], 16)) for i in range(0, len(spec), 2))
 
@@ -62,12 +60,11 @@ class TopicBinding:
 
 @dataclass
 class IngestSpec:
-    """Bindings by topic plus code maps by (topic, column)."""
+    """Bindings by topic, the code table, and the (topic, column) pairs that have codes."""
 
     bindings: dict[str, TopicBinding]
-    code_map: dict[tuple[str, str], dict[str, str | None]] = field(default_factory=dict)
-    # Set instead of ``code_map`` when the map is too large to fold into literals.
-    code_map_frame: DataFrame | None = None
+    codes: DataFrame | None = None
+    coded: frozenset[tuple[str, str]] = frozenset()
 
     def topics(self, table: str | None = None) -> list[str]:
         return sorted(t for t, b in self.bindings.items() if table is None or b.table == table)
@@ -81,8 +78,7 @@ class IngestSpec:
     def restricted_to(self, topics) -> "IngestSpec":
         keep = set(topics)
         return IngestSpec({t: b for t, b in self.bindings.items() if t in keep},
-                          {k: v for k, v in self.code_map.items() if k[0] in keep},
-                          self.code_map_frame)
+                          self.codes, frozenset(x for x in self.coded if x[0] in keep))
 
 
 def ranked_columns(column_specs: DataFrame) -> DataFrame:
@@ -99,7 +95,7 @@ def ranked_columns(column_specs: DataFrame) -> DataFrame:
 
 def hex_decode_column(c) -> F.Column:
     """Decode a hex delimiter column, failing the job on malformed hex."""
-    valid = c.rlike("^([0-9A-Fa-f]{2})+$")
+    valid = c.rlike(r"\A([0-9A-Fa-f]{2})+\z")
     return (F.when(c.isNull(), F.lit(None).cast("string"))
             .when(valid, F.decode(F.unhex(c), "ISO-8859-1"))
             .otherwise(F.raise_error(F.concat(F.lit("field_split is not an even number of hex digits: "), c))))
@@ -151,13 +147,10 @@ def load_ingest_spec(bindings: DataFrame, column_specs: DataFrame,
             continue
         out[r["topic_name"]] = TopicBinding(r["topic_name"], r["table_name"], fmt, delim,
                                             tables[r["table_name"]])
-    maps: dict[tuple[str, str], dict[str, str | None]] = {}
     if code_map is None:
-        return IngestSpec(out, maps)
-    codes = code_map.dropDuplicates(["topic_name", "column_name", "source_code"])
-    rows = codes.limit(LITERAL_CODE_MAP_LIMIT + 1).collect()
-    if len(rows) > LITERAL_CODE_MAP_LIMIT:
-        return IngestSpec(out, maps, codes)
-    for r in rows:
-        maps.setdefault((r["topic_name"], r["column_name"]), {})[r["source_code"]] = r["target_code"]
-    return IngestSpec(out, maps)
+        return IngestSpec(out)
+    codes = (code_map.where(F.col("topic_name").isin(list(out)))
+             .dropDuplicates(["topic_name", "column_name", "source_code"]))
+    coded = frozenset((r[0], r[1]) for r in codes.select("topic_name", "column_name").distinct().collect()
+                      if r[1] in out[r[0]].column_names)
+    return IngestSpec(out, codes, coded)
