@@ -16,6 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sluice.session import work_root
+
 HEX_SPEC = re.compile(r"(?:[0-9A-Fa-f]{2})*")
 
 
@@ -151,6 +153,8 @@ def load_ingest_spec(bindings: DataFrame, column_specs: DataFrame,
         return IngestSpec(out)
     codes = (code_map.where(F.col("topic_name").isin(list(out)))
              .dropDuplicates(["topic_name", "column_name", "source_code"]))
+    work_root(codes.sparkSession)
+    codes = codes.checkpoint()
     coded = frozenset((r[0], r[1]) for r in codes.select("topic_name", "column_name").distinct().collect()
                       if r[1] in out[r[0]].column_names)
     return IngestSpec(out, codes, coded)
