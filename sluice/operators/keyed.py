@@ -10,6 +10,7 @@ tasks instead of one.
 from __future__ import annotations
 
 import re
+from urllib.parse import quote
 import time
 
 from pyspark.sql import Column, DataFrame, Window
@@ -87,6 +88,42 @@ def hashes_matching(dump: DataFrame, pattern: str, fields: list[str], id_col: st
     return hashes_to_rows(keys_matching(dump, pattern, "hash"), fields, id_col, prefix)
 
 
+def hash_tables(dump: DataFrame) -> DataFrame:
+    """All hashes as rows of one table per key prefix, with the columns found in the data.
+
+    ``table_name`` is the key's text before the first ':', ``_id`` the text after it.
+    ``column_names`` are the table's field names in byte order, ``column_values`` the
+    row's values in that order.  The latest write of a field wins, then the larger value.
+    """
+    items = dump.where((F.col("kind") == "hash") & F.contains("key", F.lit(":"))).select(
+        F.substring_index("key", ":", 1).alias("table_name"), "key", "field", "value", "written_at")
+    names = items.groupBy("table_name").agg(F.sort_array(F.collect_set("field")).alias("column_names"))
+    latest = items.groupBy("table_name", "key", "field").agg(
+        F.max(F.struct("written_at", "value"))["value"].alias("value"))
+    rows = latest.groupBy("table_name", "key").agg(F.map_from_entries(F.collect_list(
+        F.when(F.col("field").isNotNull(), F.struct("field", "value")))).alias("values"))
+    return rows.join(names, "table_name").select(
+        "table_name", F.col("key").substr(F.length("table_name") + 2, F.length("key")).alias("_id"), "column_names",
+        F.transform("column_names", lambda name: F.try_element_at("values", name)).alias("column_values"))
+
+
+def write_hash_tables(tables: DataFrame, path: str) -> None:
+    """Write what ``hash_tables`` returned as one Parquet table per name, with string columns.
+
+    Field names may differ in case only, so the writes are case-sensitive.
+    """
+    spark = tables.sparkSession
+    before = spark.conf.get("spark.sql.caseSensitive")
+    spark.conf.set("spark.sql.caseSensitive", "true")
+    try:
+        for name, columns in tables.select("table_name", "column_names").distinct().collect():
+            (tables.where(F.col("table_name") == name)
+             .select("_id", *[F.col("column_values")[i].alias(c) for i, c in enumerate(columns) if c != "_id"])
+             .write.parquet(f"{path}/{quote(name, safe='')}"))
+    finally:
+        spark.conf.set("spark.sql.caseSensitive", before)
+
+
 def members(dump: DataFrame, kind: str) -> DataFrame:
     """Distinct members of sets or sorted sets: ``key, member, score``."""
     return (dump.where(F.col("kind") == kind)

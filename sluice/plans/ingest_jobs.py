@@ -275,3 +275,53 @@ def reject_summary(spark: SparkSession, root: str) -> DataFrame:
             .select(*SOURCE_KEY, "table_name", "reason", F.to_date("ts").alias("day")).distinct()
             .groupBy("topic", "table_name", "reason", "day")
             .agg(F.count(F.lit(1)).alias("messages")))
+
+
+NOT_TEXT = ("int", "long", "double", "date", "datetime", "timestamp")
+BLANK = r"\A[\x00-\x20]*\z"
+
+
+def _values(spark: SparkSession, root: str, describe) -> DataFrame:
+    """What ``describe(binding, column, raw value, mapped value)`` gives for every value that becomes part of a row.
+
+    One row per message and column, each distinct message once, with its ``ts``.
+    """
+    spec = _spec_for(spark, root)
+    parsed = ing.parse(ing.dispatch(messages(spark, root), spec, dedupe=False), spec).where("reason is null")
+    found = None
+    for topic, binding in sorted(spec.bindings.items()):
+        entries = []
+        for column in binding.columns:
+            raw = F.coalesce(F.get("fields", column.rank - 1), F.lit(""))
+            entry = describe(spec, binding, column, raw, ing.map_code(raw, column.name, spec, [topic]))
+            entries += [] if entry is None else [entry]
+        if entries:
+            here = F.col("topic") == topic
+            found = F.when(here, F.array(*entries)) if found is None else found.when(here, F.array(*entries))
+    return parsed.select(*SOURCE_KEY, "ts", found.alias("entries")).distinct().select("topic", "ts", F.inline("entries"))
+
+
+def field_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Per topic and column: values with a standard code, blank values, and values lost in conversion."""
+    def describe(spec, binding, column, raw, value):
+        coded = (binding.topic, column.name) in spec.coded
+        mapped = F.col(ing.code_column(column.name)).isNotNull() if coded else F.lit(False)
+        blank = value.rlike(BLANK)
+        return F.struct(F.lit(column.name).alias("column_name"), mapped.alias("mapped"), blank.alias("blank"),
+                        (~blank & ing.cast_field(value, column.type, column.pattern).isNull()).alias("lost"))
+
+    return (_values(spark, root, describe).groupBy("topic", "column_name")
+            .agg(F.count("*").alias("records"), *[F.count_if(c).alias(c) for c in ("mapped", "blank", "lost")]))
+
+
+def unmapped_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Raw values of coded text columns that the code table does not know yet."""
+    def describe(spec, binding, column, raw, value):
+        if (binding.topic, column.name) not in spec.coded or column.type in NOT_TEXT:
+            return None
+        return F.struct(F.lit(column.name).alias("column_name"), raw.alias("raw_value"),
+                        F.col(ing.code_column(column.name)).isNotNull().alias("mapped"))
+
+    return (_values(spark, root, describe).where("not mapped and raw_value != ''")
+            .groupBy("topic", "column_name", "raw_value")
+            .agg(F.count("*").alias("records"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts")))

@@ -95,6 +95,16 @@ def keyed_put(spark: SparkSession, root: str) -> DataFrame:
     return ch.latest_per_key(puts, ["key", "field"], ["seq", "change_id"], ["value"])
 
 
+def infer_hash_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Every hash in a table of its key prefix; writes the tables and returns their rows."""
+    path = new_run_dir(spark, "hash-tables")
+    found = kv.hash_tables(_dump(spark, root))
+    found.write.parquet(f"{path}/rows")
+    stored = spark.read.schema(found.schema).parquet(f"{path}/rows")
+    kv.write_hash_tables(stored, f"{path}/tables")
+    return stored
+
+
 def list_append(spark: SparkSession, root: str) -> DataFrame:
     """queue:main with the acct_no of every push change appended in order."""
     name = "queue:main"
