@@ -9,6 +9,12 @@ PROSE = ("The committee met on Tuesday to discuss the plans for the new bridge,
 SHORT = "It rained."
 LINKS = "".join(f'<li><a href="/{x}">{x}</a></li>' for x in ("Home", "News", "Sport", "About us", "Contact"))
 
+NOISE = ("ad ads advert advertisement banner breadcrumb comment comments cookie cookies disqus footer header login menu "
+         "modal nav navbar navigation newsletter notice pagination popup promo related replies reply share sharing sidebar "
+         "signup social sponsored subscribe tags toolbar widget").split()
+TEXT = "article body content entry main post story text".split()
+"""Words in classes and ids that tell what is in a box."""
+
 PAGES = [
     # A news page that uses sectioning elements throughout.
     f"""<html><head><title>T</title></head><body><header class="site-header"><a href="/">Daily</a></header>
@@ -37,4 +43,22 @@ PAGES = [
     <h1>Story</h1><p>{PROSE}</p><p>{SHORT}</p><p><b>{PROSE}</b></p><h2>More</h2><p>{PROSE}</p></div>
     <div class="ads advertisement"><p>{PROSE}</p></div><div class="disqus discussion"><p>{PROSE}</p></div>
     <div class="pager pagination"><a href="2">Next</a></div><div class="footer bottom"><p>{PROSE}</p><ul>{LINKS}</ul></div></body>""",
+    # A forum-like page: a post in boxes, replies below it.
+    f"""<body><div class="top header banner"><ul class="menu">{LINKS}</ul></div><div class="notice alert"><p>{PROSE}</p></div>
+    <div class="post entry content" main=1><h2>Question</h2><div>{PROSE}</div><ul><li>{SHORT}</li><li>{PROSE}</li></ul>
+    <blockquote><p>{PROSE}</p></blockquote><table><tr><th>Year</th><td>{SHORT}</td></tr></table><pre>a b</pre></div>
+    <div class="comments replies"><h3>Comments</h3><div class="comment reply"><p>{PROSE}</p></div><div class="comment reply">{PROSE}</div></div>
+    <div class="sidebar widget"><h3>Tags</h3><p>{PROSE}</p><ul>{LINKS}</ul></div><div class="footer"><p>{PROSE}</p></div></body>""",
+    # A shop's magazine, with offers between and around the text.
+    f"""<body><header><a href="/">Shop</a><p>{SHORT}</p></header><div class="banner promo advert"><p>{PROSE}</p></div>
+    <div class="sponsored advert"><h2>Offer</h2><p>{PROSE}</p></div><article class="post story" main=1><h1>How to mend a chair</h1>
+    <p>{PROSE}</p><h2>Tools</h2><ul><li>{SHORT}</li><li>{PROSE}</li></ul><div class="ad advert" main=0><p>{PROSE}</p></div><p>{SHORT}</p>
+    <div><p>{PROSE}</p></div></article><aside class="sidebar related"><h2>Most read</h2><ul>{LINKS}</ul></aside>
+    <section class="comments"><h3>Comments</h3><form><p>{SHORT}</p></form><article class="comment"><p>{PROSE}</p></article></section>
+    <form class="search login"><label>Name</label><p>{SHORT}</p></form><footer><p>{PROSE}</p></footer></body>""",
+    # Every kind of box, within the text and outside of it.
+    "<body>" + "".join(f"""<div class="{word}">{PROSE}</div><div id="{word}"><p>{PROSE}</p></div>""" for word in NOISE) + "</body>",
+    "<body>" + "".join(f"""<div class="{TEXT[i % len(TEXT)]}" main=1><h2>Title</h2><p>{PROSE}</p><div class="{word}" main=0>{PROSE}</div>
+    <p>{SHORT}</p><div class="{word}" main=0><h3>Title</h3><p>{PROSE}</p></div><p>{PROSE}</p><ul><li>{SHORT}</li></ul><p>{PROSE}</p></div>"""
+                       for i, word in enumerate(NOISE)) + "</body>",
 ]

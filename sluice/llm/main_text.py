@@ -93,7 +93,7 @@ def read_page(html: str) -> list[Node]:
     for node in nodes:
         if not node.tag:
             text = " ".join("".join(node.text).split())
-            node.looks = [f"words {min(len(text.split()), 40).bit_length()}", f"links {2 * node.linked > len(text)}"]
+            node.looks = [f"long {len(text.split()) >= 12}", f"links {2 * node.linked > len(text)}"]
             node.text = [text]
     return nodes
 
