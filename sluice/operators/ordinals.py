@@ -16,7 +16,6 @@ from sluice.session import work_root
 
 
 TARGET_RANGE_BYTES = 128 * 1024 * 1024
-MAX_RANGES = 200_000
 
 
 def range_count(frame: DataFrame) -> int:
@@ -28,7 +27,7 @@ def range_count(frame: DataFrame) -> int:
         size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes().toString())
     except Exception:
         return floor
-    return max(floor, min(MAX_RANGES, -(-size // TARGET_RANGE_BYTES)))
+    return max(floor, -(-size // TARGET_RANGE_BYTES))
 
 
 def ordinals(frame: DataFrame, keys: list[str], order: list[str], out: str = "ordinal",

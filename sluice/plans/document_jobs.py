@@ -119,6 +119,20 @@ def conform_documents(spark: SparkSession, root: str) -> DataFrame:
             .select("_id", *CONFORM_SCHEMA.fieldNames()))
 
 
+def load_typed(docs: DataFrame, schema: T.StructType, rejects_to: str | None = None) -> DataFrame:
+    """Documents ``_id, doc`` as rows of ``schema``; those that don't fit go to a rejects table.
+
+    Without ``rejects_to`` a document that doesn't fit fails the job.
+    """
+    conformed = D.conform(D.parse_documents(docs), schema)
+    if rejects_to is None:
+        checked = F.when(F.col("_ok"), True).otherwise(F.raise_error(
+            F.concat(F.lit("document does not fit the declared columns: "), F.col("_id").cast("string"))))
+        return conformed.where(checked).select("_id", *schema.fieldNames())
+    conformed.where(~F.col("_ok")).select("_id", F.col("_doc").alias("doc")).write.parquet(rejects_to)
+    return conformed.where("_ok").select("_id", *schema.fieldNames())
+
+
 def rows_to_documents(spark: SparkSession, root: str) -> DataFrame:
     """Each account as a JSON document with explicit NULLs and exact decimals."""
     accts = table(spark, root, "accounts")

@@ -1,13 +1,16 @@
 """Large code tables, failed writes, empty results and exact texts, on rows made up for the tests."""
 
 import datetime as dt
+import json
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice import session
 from sluice.functions.decimals import exact_ratio
+from sluice.operators import documents
 from sluice.operators import ingest as ing
 from sluice.operators.keyed import hashes_matching, keys_matching
 from sluice.plans import document_jobs, keyed_jobs, routing_jobs
@@ -96,3 +99,22 @@ def test_ratio_is_exact_over_the_whole_range(spark):
     with localcontext(prec=80):
         want = [v and (Decimal(v) * Decimal(n) / d).quantize(Decimal("1e-6"), ROUND_HALF_UP) for v, n, d in rows]
     assert got == want
+
+
+def test_maps_within_maps(spark):
+    inner = {f"k{i}": {f"x{j}": j for j in range(5)} for i in range(5)}
+    docs = spark.createDataFrame([("a", json.dumps({"prefs": inner}))], "_id string, doc string")
+    parsed = documents.parse_documents(docs)
+    assert documents.infer_schema(parsed, threshold=4)[0].simpleString() == "struct<prefs:map<string,map<string,int>>>"
+
+
+def test_extended_values_conform_to_declared_types(spark):
+    good = {"n": {"$numberDecimal": "12345678901234567.8901"}, "i": 5, "d": {"$date": 86_399_999}, "t": {"$date": -1},
+            "b": {"$binary": {"base64": "aGk=", "subType": "00"}}}
+    bad = [{"n": "1.5"}, {"d": "1970-01-01"}, {"t": "0"}, {"b": "aGk="}, {"n": {"$numberDecimal": "x"}}]
+    df = spark.createDataFrame([(i, json.dumps(d)) for i, d in enumerate([good, {}, *bad])], "_id long, doc string")
+    schema = T.StructType.fromDDL("n decimal(22,4), i decimal(12,2), d date, t timestamp, b binary")
+    rows = {r._id: r for r in documents.conform(documents.parse_documents(df), schema).collect()}
+    assert (rows[0].n, rows[0].i, rows[0].d, bytes(rows[0].b)) == (
+        Decimal("12345678901234567.8901"), Decimal("5.00"), dt.date(1970, 1, 1), b"hi")
+    assert rows[1]._ok and rows[0]._ok and not any(rows[i]._ok for i in range(2, 7))
