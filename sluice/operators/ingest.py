@@ -93,7 +93,7 @@ class JsonFormat(MessageFormat):
     def prepare(self, value, binding):
         parsed = F.from_json(value, json_struct_schema(binding.column_names),
                              {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED_FIELD})
-        bad = parsed.isNull() | parsed[MALFORMED_FIELD].isNotNull() | ~value.rlike(r"^\s*\{")
+        bad = parsed.isNull() | parsed[MALFORMED_FIELD].isNotNull() | ~value.rlike(r"(?s)\A\s*\{.*\}\s*\z")
         return F.when(value.isNotNull(), F.struct(parsed.alias("j"), bad.alias("bad")))
 
     def finish(self, prepared, binding):

@@ -16,7 +16,7 @@ from sluice.operators.keyed import hashes_matching, keys_matching
 from sluice.plans import document_jobs, keyed_jobs, routing_jobs
 from sluice.sources.envelope import ENVELOPE_SCHEMA
 from sluice.sources.specs import load_ingest_spec
-from sluice.sources.text import wrap_lines
+from sluice.sources.text import json_scan, wrap_lines
 from sluice.streaming.ingest_stream import IngestStream
 from sluice.streaming.sinks import BatchFolderSink, drop_delivered
 
@@ -118,3 +118,10 @@ def test_extended_values_conform_to_declared_types(spark):
     assert (rows[0].n, rows[0].i, rows[0].d, bytes(rows[0].b)) == (
         Decimal("12345678901234567.8901"), Decimal("5.00"), dt.date(1970, 1, 1), b"hi")
     assert rows[1]._ok and rows[0]._ok and not any(rows[i]._ok for i in range(2, 7))
+
+
+def test_text_after_a_json_object_makes_it_corrupt(spark):
+    lines = ['{"a": "x"}', ' {"a": "x"}\n', '{"a": "x"} junk', '{"a": "x"', '[{"a": "x"}]']
+    df = spark.createDataFrame([(i, x) for i, x in enumerate(lines)], "i int, value string")
+    assert [(r.a, r.corrupt) for r in json_scan(df, ["a"], keep=("i",)).orderBy("i").collect()] == [
+        ("x", False), ("x", False), (None, True), (None, True), (None, True)]
