@@ -19,9 +19,10 @@ from math import exp, log
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.llm.labelled_pages import PAGES
-from sluice.llm.tables import quoted
+from sluice.llm.tables import quoted, without
 
 TOKEN = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>|<[!?/a-z][^>]*\Z""",
                    re.I | re.S)
@@ -155,10 +156,6 @@ def extract_main_text(pages: DataFrame, html_col: str = "html", model: Model | N
     Null and empty pages, and pages without a main text, give an empty text.  Every row
     stays.  Input columns named like the two new ones are replaced.
     """
-    from pyspark.sql import types as T
-
-    from sluice.llm.tables import without
-
     model = model or train()
     rest = without(pages, [html_col, "text", "n_chars"])
 
