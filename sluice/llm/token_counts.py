@@ -3,11 +3,13 @@
 An Aho-Corasick automaton lists the pieces that end at each character of a word.  Dynamic
 programming keeps only the best score and its number of pieces per character.  As in the
 usual unigram tokenizers, a later piece replaces an earlier one only if its score is higher,
-and characters without a piece are spelled as bytes.
+and characters without a piece are spelled as bytes.  White space counts as the model file
+says: texts go through its own normalization.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -22,6 +24,8 @@ from sluice.llm.tables import quoted
 SPACE = "▁"
 UNKNOWN_PENALTY = 10
 MAX_CACHED_WORDS = 1_000_000
+LONGEST_CACHED = 200
+"""Bytes of the longest stretch that is cached."""
 
 
 def read_vocabulary(path: str) -> dict[str, float]:
@@ -32,25 +36,36 @@ def read_vocabulary(path: str) -> dict[str, float]:
 
 
 class PieceCounts(dict):
-    """The number of pieces of a word, kept in a bounded cache.
+    """The number of pieces of a stretch of text, kept in a bounded cache.
 
-    No piece reaches across a space, so the pieces of a text are those of its words.
+    Texts are cut only where no piece of the vocabulary reaches across, so the pieces of a
+    text are those of its stretches.  Spaces stand for the space mark in stretches.
     """
 
     def __init__(self, vocabulary: dict[str, float]) -> None:
         self.pieces = ahocorasick.Automaton()
         for piece, score in vocabulary.items():
-            if SPACE not in piece[1:]:
-                self.pieces.add_word(piece, (len(piece), score))
+            self.pieces.add_word(piece, (len(piece), score))
         self.pieces.make_automaton()
         self.unknown = min(vocabulary.values()) - UNKNOWN_PENALTY
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) >= MAX_CACHED_WORDS:
-            self.clear()
-        found = self[word] = self.count(SPACE + word.decode())
+        joined = set().union(*(piece for piece in vocabulary if len(piece) > 1))
+        alone = "".join(c for c in "\0\n\t\v\f\r" if c not in joined)
+        across = any(SPACE in piece.lstrip(SPACE) for piece in vocabulary)
+        words = f"[^{alone}]+" if across else f" *[^ {alone}]+| +"
+        self.stretches = re.compile(f"{words}|[{alone}]".encode())
+
+    def __missing__(self, stretch: bytes) -> int:
+        found = self.count(stretch.decode().replace(" ", SPACE))
+        if len(stretch) <= LONGEST_CACHED:
+            if len(self) >= MAX_CACHED_WORDS:
+                self.clear()
+            self[stretch] = found
         return found
 
+    def of(self, text: bytes) -> int:
+        """The number of pieces of a normalized text."""
+        return sum(map(self.__getitem__, self.stretches.findall(text.replace(SPACE.encode(), b" "))))
+
     def count(self, text: str) -> int:
         score, count, done = [0.0] + [None] * len(text), [0] * (len(text) + 1), 0
 
@@ -77,27 +92,27 @@ class PieceCounts(dict):
 
 
 @cache
-def piece_counts(path: str) -> PieceCounts:
-    """One cache for all tasks of a Python worker."""
-    return PieceCounts(read_vocabulary(path))
+def piece_counts(path: str) -> tuple[SentencePieceProcessor, PieceCounts]:
+    """The model, which normalizes texts, and one cache for all tasks of a Python worker."""
+    return SentencePieceProcessor(model_file=path), PieceCounts(read_vocabulary(path))
 
 
 def count_tokens(docs: DataFrame, vocabulary: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc, n_words, n_tokens`` for every row; null and empty texts have none.
 
-    ``vocabulary`` is the path of a sentencepiece model file, on every machine.  Runs of
-    ASCII white space separate words and count as one space.
+    ``vocabulary`` is the path of a sentencepiece model file, on every machine.  Tokens
+    are those of the whole text, white space included; words are separated by ASCII white space.
     """
     schema = pa.schema([("doc", pa.int64()), ("n_words", pa.int64()), ("n_tokens", pa.int64())])
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = piece_counts(vocabulary)
+        model, known = piece_counts(vocabulary)
         for batch in batches:
             words, tokens = [], []
             for text in batch.column(1):
-                split = (text.as_py() or b"").split()
-                words.append(len(split))
-                tokens.append(sum(map(known.__getitem__, split)))
+                text = text.as_py() or b""
+                words.append(len(text.split()))
+                tokens.append(known.of(model.normalize(text)))
             yield pa.record_batch([batch.column(0), pa.array(words, pa.int64()), pa.array(tokens, pa.int64())], schema)
 
     return docs.select(F.col(quoted(id_col)).cast("long").alias("doc"),
