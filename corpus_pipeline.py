@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, one stage after the other.
 
 Every stage is a function of the session, the documents it is given and the folder of
-tables; what it returns is written and read again before the next stage.
+tables; what it returns is written and read again before the next stage.  The first stage
+gives every document an id of its own, on which the later ones rely.
 """
 
 from __future__ import annotations
@@ -21,8 +22,25 @@ from sluice.llm.tables import store
 from sluice.sources.tables import read_table
 
 
+def with_own_ids(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row per ``doc_id`` and no null ids.
+
+    A document without an id gets a large one that follows from its content, so it comes
+    after the others where the first of several documents is kept.  Of rows that repeat an
+    id, the smallest by its other columns stays.
+    """
+    others = [c for c in docs.columns if c != "doc_id"]
+    made = F.shiftrightunsigned(F.xxhash64(*others), 2) + F.lit(1 << 62)
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", made))
+    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
+    smallest = (docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*others)).alias("row"))
+                .select("doc_id", "row.*").select(*docs.columns))
+    return docs.join(repeated, "doc_id", "left_anti").unionByName(smallest)
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
+    """Documents that the quality rules keep, each with an id of its own."""
+    docs = store(with_own_ids(docs), "documents")
     kept = quality_verdicts(docs, read_table(spark, sf_dir, "labels")).where("kept").select(F.col("doc").alias("doc_id"))
     return docs.join(kept, "doc_id", "left_semi")
 

@@ -2,6 +2,8 @@
 
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from tests.oracle import data_dir
 
@@ -31,3 +33,18 @@ def test_run(spark):
     pieces = corpus_pipeline.run(spark, data_dir("sf0.001"))
     assert pieces.columns == ["doc", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
     assert pieces.count() > 50
+
+
+def test_null_and_repeated_ids(spark):
+    root = data_dir("sf0.001")
+    docs = spark.read.parquet(root + "/documents.parquet")
+    kept = sorted((r.doc_id, r.text) for r in corpus_pipeline.good_documents(spark, docs, root).collect())
+    (lost, text), (again, _) = kept[0], kept[1]
+    odd = docs.withColumn("doc_id", F.when(F.col("doc_id") != lost, F.col("doc_id")))
+    odd = odd.unionByName(docs.where(F.col("doc_id") == again).crossJoin(spark.range(30).select()))
+    good = corpus_pipeline.good_documents(spark, odd, root)
+    assert good.dtypes == docs.dtypes
+    mixed = corpus_pipeline.mixed_sources(spark, good, root).collect()
+    assert sorted(r.text for r in mixed) == sorted(x for _, x in kept)
+    assert len({r.doc_id for r in mixed}) == len(mixed) and None not in {r.doc_id for r in mixed}
+    assert [r.doc_id >= 1 << 62 for r in mixed if r.text == text] == [True]
