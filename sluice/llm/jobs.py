@@ -3,19 +3,24 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sluice.llm.chat import format_chats, read_loss_text, read_turns
+from sluice.llm.clusters import cluster_vectors
+from sluice.llm.decontamination import remove_leaks
 from sluice.llm.licenses import find_licenses, known_licenses
 from sluice.llm.main_text import extract_main_text
+from sluice.llm.manifest import check_manifest
 from sluice.llm.mixing import mixing_order
 from sluice.llm.near_duplicates import near_duplicate_groups
 from sluice.llm.nearest import nearest_vectors
 from sluice.llm.packing import pack_documents
 from sluice.llm.quality import quality_verdicts
 from sluice.llm.repeats import remove_repeats
+from sluice.llm.tables import store
 from sluice.llm.token_counts import count_tokens
 from sluice.sources.tables import read_table
 
@@ -99,3 +104,32 @@ def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """What each document keeps once passages of 50 words that an earlier one has are removed."""
     kept = remove_repeats(read_table(spark, root, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_words", "n_removed", F.sha2(one_line(F.col("text")), 256).alias("kept_sha256"))
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of each embedding, how tight its cluster is, and a digest of the centroid."""
+    first = F.sha2(F.concat(F.lit("2:"), F.col("id").cast("string")), 256)
+    found, centroids = cluster_vectors(read_table(spark, root, "embeddings"), first)
+    found = store(found, "clusters")
+    digests = [(i, sha256(",".join(map(str, c)).encode()).hexdigest()) for i, c in enumerate(centroids)]
+    clusters = found.groupBy("cluster").agg(F.sum("distance").alias("cluster_inertia"))
+    totals = (clusters.withColumn("inertia", F.sum("cluster_inertia").over(Window.partitionBy()))
+              .join(spark.createDataFrame(digests, "cluster int, centroid_sha256 string"), "cluster"))
+    return found.join(F.broadcast(totals), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+def document_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Digests and proofs of each document, checked against a copy where every other one may have lost its line breaks."""
+    text = F.col("text")
+    damaged = F.when(F.crc32(F.col("doc_id").cast("string")) % 2 == 0, F.replace(text, F.lit("\n"), F.lit(""))).otherwise(text)
+    checked = check_manifest(read_table(spark, root, "documents"), ["doc_id", "source", "lang", "n_chars", "text"], {"text": damaged})
+    return checked.select(F.col("id").alias("doc_id"), "leaf", "subroot", "root", F.sha2("proof", 256).alias("proof_sha256"),
+                          F.col("found_root").alias("folded_root"), (F.col("found_root") == F.col("root")).alias("verified"))
+
+
+def leaked_benchmarks(spark: SparkSession, root: str) -> DataFrame:
+    """How many words of each document come from test items, and from which."""
+    cleaned = remove_leaks(read_table(spark, root, "documents").select("doc_id", "text"), read_table(spark, root, "benchmark"))
+    return cleaned.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                          F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
