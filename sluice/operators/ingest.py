@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.json_text import mark_numbers, unmark_numbers
 from sluice.sources.envelope import SOURCE_KEY
 from sluice.sources.specs import IngestSpec, TopicBinding
 
@@ -86,12 +87,12 @@ class JsonFormat(MessageFormat):
     """Top-level keys of a flat JSON object picked by exact name.
 
     The last duplicate key wins, non-string values come back as their JSON
-    text, a missing key or JSON null gives ''.  Anything that is not one JSON
+    text with numbers as they are written, a missing key or JSON null gives ''.  Anything that is not one JSON
     object gives all blanks and ``malformed``.
     """
 
     def prepare(self, value, binding):
-        parsed = F.from_json(value, json_struct_schema(binding.column_names),
+        parsed = F.from_json(mark_numbers(value), json_struct_schema(binding.column_names),
                              {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": MALFORMED_FIELD})
         bad = parsed.isNull() | parsed[MALFORMED_FIELD].isNotNull() | ~value.rlike(r"(?s)\A\s*\{.*\}\s*\z")
         return F.when(value.isNotNull(), F.struct(parsed.alias("j"), bad.alias("bad")))
@@ -100,7 +101,7 @@ class JsonFormat(MessageFormat):
         names = binding.column_names
         blanks = F.array(*[F.lit("") for _ in names])
         fields = F.when(prepared["bad"], blanks).otherwise(
-            F.array(*[F.coalesce(prepared["j"][n], F.lit("")) for n in names]))
+            F.array(*[F.coalesce(unmark_numbers(prepared["j"][n]), F.lit("")) for n in names]))
         return F.when(prepared.isNotNull(), fields), F.coalesce(prepared["bad"], F.lit(False))
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from sluice.operators import documents as D
 from sluice.operators import paging as P
+from sluice.operators import schemas as S
 from sluice.plans.common import table
 from sluice.session import new_run_dir
 
@@ -44,13 +45,12 @@ def _schema_rows(spark, schema: T.StructType) -> DataFrame:
 
 def document_field_profile(spark: SparkSession, root: str) -> DataFrame:
     """Occurrences and documents per field path and value kind."""
-    return D.field_profile(D.value_nodes(_parsed(spark, root)))
+    return S.field_profile(_docs(spark, root))
 
 
 def infer_schema(spark: SparkSession, root: str) -> DataFrame:
     """The merged schema of every document, one row per top-level field."""
-    schema, _ = D.infer_schema(_parsed(spark, root))
-    return _schema_rows(spark, schema)
+    return _schema_rows(spark, S.infer_schema(_docs(spark, root)))
 
 
 def sample_documents(docs: DataFrame, size: int, pool: int, key: str = "_id") -> DataFrame:
@@ -63,20 +63,14 @@ def sample_documents(docs: DataFrame, size: int, pool: int, key: str = "_id") ->
 def infer_schema_sampled(spark: SparkSession, root: str) -> DataFrame:
     """The schema inferred from a repeatable sample of 1,000 from a pool of 10,000."""
     sample = sample_documents(_docs(spark, root), SAMPLE_SIZE, SAMPLE_POOL)
-    schema, _ = D.infer_schema(D.parse_documents(sample))
-    return _schema_rows(spark, schema)
+    return _schema_rows(spark, S.infer_schema(sample))
 
 
 def infer_map_fields(spark: SparkSession, root: str) -> DataFrame:
     """Nested object paths with their width and whether they type as maps."""
-    nodes = D.value_nodes(_parsed(spark, root))
-    stats = D.object_stats(nodes).checkpoint(eager=True)
-    types = D.map_value_types(nodes, stats)
-    lookup = F.create_map(*[x for p, t in sorted(types.items()) for x in
-                            (F.array(*[F.lit(k) for k in p]), F.lit(t))]) if types else None
-    vt = (F.when(F.col("as_map"), F.try_element_at(lookup, F.col("path"))) if lookup is not None
-          else F.lit(None).cast("string"))
-    return stats.select("path", "max_keys", "distinct_keys", "wide_objects", vt.alias("value_type"), "as_map")
+    stored = f"{new_run_dir(spark, 'nested-objects')}/objects"
+    S.nested_objects(_docs(spark, root)).write.parquet(stored)
+    return S.map_fields(spark.read.schema(S.OBJECTS).parquet(stored))
 
 
 def schema_drift(spark: SparkSession, root: str) -> DataFrame:
@@ -93,10 +87,11 @@ def schema_drift(spark: SparkSession, root: str) -> DataFrame:
 def collection_scan(spark: SparkSession, root: str) -> DataFrame:
     """The whole collection read as a typed table with the inferred schema."""
     docs = _docs(spark, root)
-    schema, _ = D.infer_schema(D.parse_documents(docs))
+    schema = S.infer_schema(docs)
     readable = T.StructType([T.StructField(f.name, T.StringType() if isinstance(f.dataType, T.NullType)
                                            else f.dataType) for f in schema.fields])
-    return docs.select("_id", F.from_json("doc", readable).alias("d")).select("_id", "d.*")
+    readable = T.StructType([f for f in readable if f.name.lower() != "_id"])
+    return D.conform(D.parse_documents(docs), readable).select("_id", *[D.quoted(c) for c in readable.fieldNames()])
 
 
 def collection_scan_typed(spark: SparkSession, root: str) -> DataFrame:
@@ -145,7 +140,7 @@ def _kind(v, name):
 
 
 def _num(v, name):
-    return F.when(_kind(v, name).isin(*D.NUMERIC_KINDS), F.try_variant_get(D.field_of(v, name), "$", "double"))
+    return D.number(D.field_of(v, name), "double")
 
 
 def _is_text(v, name, text):
@@ -157,7 +152,7 @@ def raw_document_scan(spark: SparkSession, root: str) -> DataFrame:
     parsed = _parsed(spark, root)
     v = F.col("v")
     matched = parsed.where(P.all_of(_is_text(v, "sex", "02"), _num(v, "age") >= 60))
-    return (matched.select("_id", F.to_json(D.pick_fields(v, ["name", "age"])).alias("doc"))
+    return (matched.select("_id", D.json_of(D.pick_fields(v, ["name", "age"])).alias("doc"))
             .orderBy("_id").limit(100))
 
 
@@ -169,7 +164,7 @@ def _kept(spark, root) -> DataFrame:
 def keyset_page(spark: SparkSession, root: str) -> DataFrame:
     """The next 10,000 kept documents after the cursor, and the new cursor."""
     page = P.next_page(_kept(spark, root), "_id", CURSOR, PAGE_SIZE)
-    return page.select("_id", F.to_json(D.pick_fields(F.col("v"), ["name", "age"])).alias("doc"), "next_cursor")
+    return page.select("_id", D.json_of(D.pick_fields(F.col("v"), ["name", "age"])).alias("doc"), "next_cursor")
 
 
 def has_next_page(spark: SparkSession, root: str) -> DataFrame:
@@ -208,7 +203,7 @@ def project_fields(spark: SparkSession, root: str) -> DataFrame:
 def _export_rows(spark, root) -> DataFrame:
     kept = _kept(spark, root)
     picked = D.pick_fields(F.col("v"), ["name", "age"], drop_nulls=True)
-    body = F.to_json(picked)
+    body = D.json_of(picked)
     head = F.to_json(F.struct(F.col("_id").alias("_id")))
     json = F.concat(head.substr(F.lit(1), F.length(head) - 1),
                     F.when(F.size(picked) > 0, F.concat(F.lit(","), body.substr(F.lit(2), F.length(body))))

@@ -2,13 +2,16 @@
 
 import json
 import os
+import random
 from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from sluice.operators import documents as D
+from sluice.operators import schemas as S
 from sluice.plans import document_jobs as J
 from tests.oracle import data_dir
 
@@ -56,9 +59,9 @@ def test_field_profile_matches_brute_force(spark, sf01):
     assert got == want
 
 
-def _infer(spark, docs, threshold=D.MAP_THRESHOLD):
+def _infer(spark, docs, threshold=S.MAP_KEYS):
     df = spark.createDataFrame([(str(i), d) for i, d in enumerate(docs)], "_id string, doc string")
-    schema, _ = D.infer_schema(D.parse_documents(df), threshold)
+    schema = S.infer_schema(df, threshold)
     return {f.name: f.dataType.simpleString() for f in schema.fields}
 
 
@@ -74,6 +77,13 @@ def _infer(spark, docs, threshold=D.MAP_THRESHOLD):
     (["null", "null"], "void"),
     (["null", "2"], "int"),
     (['[1, "a"]', "[2.5]"], "array<string>"),
+    (["[]", "5"], "int"),
+    (["null", "[]"], None),
+    (["{}", "5"], "string"),
+    (["1", "12.0"], "double"),
+    (["1e3"], "double"),
+    (["5", '{"a":1}', "5"], "string"),
+    (["[{}, {}]", "[null]"], None),
 ])
 def test_type_merge_rules(spark, values, expected):
     got = _infer(spark, ['{"f":%s,"g":1}' % v for v in values])
@@ -95,8 +105,8 @@ def test_duplicate_keys_and_empty_names(spark):
 def test_inference_ignores_partitioning(spark):
     docs = [json.dumps(d) for _, d in _docs()[:300]]
     df = spark.createDataFrame([(str(i), d) for i, d in enumerate(docs)], "_id string, doc string")
-    one, _ = D.infer_schema(D.parse_documents(df.coalesce(1)))
-    many, _ = D.infer_schema(D.parse_documents(df.repartition(7)))
+    one = S.infer_schema(df.coalesce(1))
+    many = S.infer_schema(df.repartition(7))
     assert one == many
 
 
@@ -169,3 +179,82 @@ def test_schema_drift_small(spark):
                  for r in D.field_drift(D.parse_documents(df), day).collect())
     assert got == [("a", "2025-10-28", ["int"], 2), ("a", "2025-10-29", ["string"], 1),
                    ("b", "2025-10-28", ["null", "string"], 2), ("b", "2025-10-29", ["int", "string"], 2)]
+
+
+def test_merging_does_not_depend_on_order_or_grouping():
+    pick = random.Random(4)
+    leaves = ["void", "boolean", "int", "bigint", "double", "string", "empty", ["decimal", 3, 2], ["decimal", 30, 1], ["decimal", 0, 9]]
+
+    def kind(depth):
+        which = pick.randrange(4) if depth else 0
+        if which == 0:
+            return pick.choice(leaves)
+        if which == 3:
+            return ["struct", {pick.choice("abc"): kind(depth - 1) for _ in range(pick.randrange(3))}]
+        return [("array", "map")[which - 1], kind(depth - 1)]
+
+    for _ in range(3000):
+        types = [kind(2) for _ in range(pick.randrange(1, 6))]
+        cut = pick.randrange(len(types) + 1)
+        whole = S.spark_type(S.merge(types))
+        pick.shuffle(types)
+        assert whole == S.spark_type(S.merge([S.merge(types[:cut]), S.merge(types[cut:])])), types
+
+
+def test_wide_maps_in_a_wide_map_leave_one_type(spark):
+    """Made up: one object of 20,000 keys, each holding an object of 30 keys."""
+    doc = json.dumps({"by_user": {f"u{i}": {f"d{j}": 1 for j in range(i % 7, 30 + i % 7)} for i in range(20_000)}})
+    docs = spark.createDataFrame([("a", doc), ("b", '{"by_user": {"u1": {"d": 1.5}}}')], "_id string, doc string")
+    assert S.infer_schema(docs.repartition(5), 30).simpleString() == "struct<by_user:map<string,map<string,double>>>"
+
+
+def test_map_fields_match_brute_force(spark, sf01):
+    got = {tuple(r.path): r for r in J.infer_map_fields(spark, sf01).collect()}
+    keys, most, wide = {}, Counter(), Counter()
+
+    def visit(x, path):
+        if isinstance(x, dict) and path:
+            keys.setdefault(path, set()).update(x)
+            most[path] = max(most[path], len(x))
+            kinds = {_kind(v) for v in x.values()} - {"null"}
+            wide[path] += len(x) >= 250 and (len(kinds) <= 1 or kinds <= {"int", "bigint", "double"})
+        for k, v in x.items() if isinstance(x, dict) else (("[]", v) for v in x) if isinstance(x, list) else ():
+            visit(v, path + (k,))
+
+    for _, d in _docs():
+        visit(d, ())
+    assert set(got) == set(keys)
+    for path, r in got.items():
+        assert (r.max_keys, r.distinct_keys, r.wide_objects, r.as_map) == (most[path], len(keys[path]), wide[path], wide[path] > 0)
+        assert (r.value_type is None) == (not r.as_map)
+    values = {_kind(v) for _, d in _docs() for v in (d.get("prefs") or {}).values()} - {"null"}
+    assert got[("prefs",)].value_type == (values.pop() if len(values) == 1 else "string")
+
+
+def test_sampled_schema_agrees_with_the_whole(spark, sf01):
+    whole = {r.field: r.data_type for r in J.infer_schema(spark, sf01).collect()}
+    sample = {r.field: r.data_type for r in J.infer_schema_sampled(spark, sf01).collect()}
+    often = Counter(k for _, d in _docs() for k in d)
+    assert set(sample) <= set(whole)
+    assert {k for k in whole if often[k] >= 0.02 * len(_docs())} <= set(sample)
+
+
+def test_collection_scan_keeps_every_number(spark, tmp_path):
+    docs = ['{"a": 12.0, "b": 1, "c": "x"}', '{"a": 3, "b": "1.50", "c": null}', '{"c": [1.50, {"k": 1e3}]}']
+    spark.createDataFrame([(str(i), d) for i, d in enumerate(docs)], "_id string, doc string").write.parquet(f"{tmp_path}/profiles.parquet")
+    got = sorted(map(tuple, J.collection_scan(spark, str(tmp_path)).collect()))
+    assert got == [("0", 12.0, "1", "x"), ("1", 3.0, "1.50", None), ("2", None, None, '[1.50,{"k":1e3}]')]
+
+
+def test_numbers_stay_as_written(spark):
+    text = '{"a": 1.50, "b": [1e3, -0, "7", "x: 5, \\" 6"], "c": {"1": 100000000000000000000.10}, "d": "-1.0"}'
+    docs = spark.createDataFrame([("x", text)], "_id string, doc string")
+    schema = T.StructType.fromDDL("a string, b array<string>, c string, d string")
+    row = D.conform(D.parse_documents(docs), schema).first()
+    assert (row.a, row.b, row.c, row.d) == ("1.50", ["1e3", "-0", "7", 'x: 5, " 6'], '{"1":100000000000000000000.10}', "-1.0")
+    assert row._doc == text.replace(", ", ",").replace(": ", ":").replace("x:5,", "x: 5, ")
+    whole = T.StructType.fromDDL("v int")
+    docs = spark.createDataFrame([(x, '{"v": %s}' % x) for x in ("31.5", "-0.9", "1e3", "2147483648", "2147483647.9", "1e99")], "_id string, doc string")
+    got = {r._id: (r.v, r._ok) for r in D.conform(D.parse_documents(docs), whole).collect()}
+    assert got == {"31.5": (31, True), "-0.9": (0, True), "1e3": (1000, True), "2147483648": (None, False),
+                   "2147483647.9": (2147483647, True), "1e99": (None, False)}

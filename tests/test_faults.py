@@ -11,6 +11,7 @@ from pyspark.sql import types as T
 from sluice import session
 from sluice.functions.decimals import exact_ratio
 from sluice.operators import documents
+from sluice.operators.schemas import infer_schema
 from sluice.operators import ingest as ing
 from sluice.operators.keyed import hashes_matching, keys_matching
 from sluice.plans import document_jobs, keyed_jobs, routing_jobs
@@ -104,8 +105,7 @@ def test_ratio_is_exact_over_the_whole_range(spark):
 def test_maps_within_maps(spark):
     inner = {f"k{i}": {f"x{j}": j for j in range(5)} for i in range(5)}
     docs = spark.createDataFrame([("a", json.dumps({"prefs": inner}))], "_id string, doc string")
-    parsed = documents.parse_documents(docs)
-    assert documents.infer_schema(parsed, threshold=4)[0].simpleString() == "struct<prefs:map<string,map<string,int>>>"
+    assert infer_schema(docs, 4).simpleString() == "struct<prefs:map<string,map<string,int>>>"
 
 
 def test_extended_values_conform_to_declared_types(spark):
