@@ -64,14 +64,14 @@ def hashes_to_rows(items: DataFrame, fields: list[str], id_col: str, prefix: str
 
     Keys that hold none of the fields give a row of NULLs.
 
-    The field's latest write wins.  With ``prefix`` the id is the key text after
-    it; otherwise the whole key.  Each column is a conditional ``max_by``, a
+    The field's latest write wins, and of several at the same time the last value in byte
+    order.  With ``prefix`` the id is the key text after
+    it; otherwise the whole key.  Each column is a conditional maximum, a
     partial aggregate, so a hash with many fields never sits in one task whole.
     """
     ident = (F.col("key").substr(F.lit(len(prefix) + 1), F.length("key")) if prefix is not None
              else F.col("key"))
-    aggs = [F.max_by(F.col("value"), F.when(F.col("field") == F.lit(f), F.col("written_at"))).alias(f)
-            for f in fields]
+    aggs = [F.max(F.when(F.col("field") == F.lit(f), F.struct("written_at", "value")))["value"].alias(f) for f in fields]
     return (items.where(F.col("kind") == "hash")
             .groupBy("key").agg(*aggs)
             .select(ident.alias(id_col), *fields))

@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 from sluice.operators.ordinals import ordinals
 
+STRETCH_ROWS = 100_000
+
 
 def all_of(*leaves: Column) -> Column:
     """True when every leaf holds; a leaf that cannot be evaluated does not hold."""
@@ -43,11 +45,10 @@ def next_page(frame: DataFrame, key: str, cursor: str | None, size: int) -> Data
 def has_next(frame: DataFrame, key: str, cursors: list[str]) -> DataFrame:
     """Per cursor: whether any row's key lies strictly above it.
 
-    One aggregate (the largest key) answers every cursor.
+    The search for a cursor ends at the first such row.
     """
-    top = frame.agg(F.max(key).alias("_top"))
-    return (top.select(F.explode(F.array(*[F.lit(c) for c in cursors])).alias("cursor"), "_top")
-            .select("cursor", F.coalesce(F.col("_top") > F.col("cursor"), F.lit(False)).alias("has_next")))
+    found = [(c, bool(frame.where(F.col(key) > c).select(key).take(1))) for c in cursors]
+    return frame.sparkSession.createDataFrame(found, "cursor string, has_next boolean")
 
 
 def assign_pages(frame: DataFrame, key: str, size: int) -> DataFrame:
@@ -70,3 +71,21 @@ def key_ranges(frame: DataFrame, key: str, chunks: int) -> DataFrame:
     chunk = F.floor(F.col("_o") * F.lit(chunks) / F.lit(max(n, 1))).cast("int")
     return (numbered.withColumn("chunk", chunk).groupBy("chunk")
             .agg(F.min(key).alias("min_id"), F.max(key).alias("max_id"), F.count(F.lit(1)).alias("n")))
+
+
+def size_bounds(frame: DataFrame, key: str, size: str, chunks: int) -> list[str]:
+    """The lowest keys of up to ``chunks`` key ranges of about equal total ``size``.
+
+    A range differs from an equal share by less than the largest row.  Sizes are summed up per
+    stretch of keys first, and only then row by row within a stretch.
+    """
+    numbered = ordinals(frame, [], [key], "_at").withColumn("stretch", F.floor(F.col("_at") / STRETCH_ROWS)).drop("_at").checkpoint()
+    stretches = numbered.groupBy("stretch").agg(F.sum(size).alias("total"))
+    earlier = Window.orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
+    starts = stretches.select("stretch", F.coalesce(F.sum("total").over(earlier), F.lit(0)).alias("start"))
+    within = Window.partitionBy("stretch").orderBy(key).rowsBetween(Window.unboundedPreceding, -1)
+    before = F.col("start") + F.coalesce(F.sum(size).over(within), F.lit(0))
+    whole = stretches.agg(F.sum("total")).first()[0] or 1
+    placed = (numbered.join(starts, "stretch").withColumn("before", before)
+              .withColumn("chunk", F.least(F.expr(f"before * {chunks} div {whole}"), F.lit(chunks - 1))))
+    return [r[0] for r in placed.groupBy("chunk").agg(F.min(key).alias("first")).orderBy("chunk").select("first").collect()]

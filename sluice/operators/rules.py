@@ -10,6 +10,7 @@ and joined back, so a hot group is never gathered in one task.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -56,49 +57,55 @@ def fill_by_elimination(facts: DataFrame, group: str, attr: str, domain: list) -
     return joined.withColumn(attr, F.coalesce(F.col(attr), F.col("_fill"))).drop("_fill").select(*facts.columns)
 
 
-def fill_next_to(facts: DataFrame, group: str, pos: str, attr: str, when_value, set_value) -> DataFrame:
-    """When exactly one fact A of a group has ``attr == when_value`` and a known
-    ``pos`` p below the last seat, and exactly one fact B has ``pos == p + 1``
-    with ``attr`` NULL, B's ``attr`` becomes ``set_value``.
+def seats_next_to(facts: DataFrame, group: str, pos: str, attr: str, value, last: int) -> DataFrame:
+    """``group, _target``: the ``pos`` right after the only fact that has ``attr == value`` and a ``pos`` below ``last``.
+
+    Groups where several facts, or none, are at that position are left out.
     """
-    anchors = (facts.groupBy(group)
-               .agg(F.count(F.when(F.col(attr) == when_value, 1)).alias("_n"),
-                    F.max(F.when(F.col(attr) == when_value, F.col(pos))).alias("_p"))
-               .where((F.col("_n") == 1) & F.col("_p").isNotNull())
-               .select(group, (F.col("_p") + 1).alias("_target")))
-    t = facts.join(anchors, group, "inner")
-    targets = (t.groupBy(group, "_target")
-               .agg(F.count(F.when(F.col(pos) == F.col("_target"), 1)).alias("_n_at"))
-               .where(F.col("_n_at") == 1).select(group, "_target"))
-    joined = facts.join(targets, group, "left")
+    here = (F.col(attr) == value) & (F.col(pos) < last)
+    anchors = (facts.groupBy(group).agg(F.count_if(here).alias("_n"), F.max(F.when(here, F.col(pos) + 1)).alias("_target"))
+               .where("_n = 1").select(group, "_target"))
+    return (facts.join(anchors, group).where(F.col(pos) == F.col("_target"))
+            .groupBy(group, "_target").agg(F.count("*").alias("_n")).where("_n = 1").select(group, "_target"))
+
+
+def fill_next_to(facts: DataFrame, group: str, pos: str, attr: str, when_value, set_value, last: int) -> DataFrame:
+    """The only fact next to the only one with ``when_value`` (see ``seats_next_to``) gets ``set_value`` if it has no ``attr`` yet."""
+    joined = facts.join(seats_next_to(facts, group, pos, attr, when_value, last), group, "left")
     hit = (F.col(pos) == F.col("_target")) & F.col(attr).isNull()
-    return (joined.withColumn(attr, F.when(hit, F.lit(set_value)).otherwise(F.col(attr)))
-            .drop("_target").select(*facts.columns))
+    return joined.withColumn(attr, F.when(hit, F.lit(set_value)).otherwise(F.col(attr))).select(*facts.columns)
 
 
-def unknowns(facts: DataFrame, attrs: list[str]) -> int:
-    return facts.select(sum(F.col(a).isNull().cast("long") for a in attrs).alias("u")) \
-        .agg(F.sum("u")).first()[0] or 0
+def move_next_to(facts: DataFrame, group: str, pos: str, attr: str, when_value, set_value, last: int) -> DataFrame:
+    """The only fact next to the only one with ``when_value`` gets ``set_value``, whatever it had; others in the group lose that value."""
+    joined = facts.join(seats_next_to(facts, group, pos, attr, when_value, last), group, "left")
+    known, own = F.col("_target").isNotNull(), F.col(attr)
+    moved = F.when(F.col(pos) == F.col("_target"), F.lit(set_value)).when(~(known & F.coalesce(own == set_value, F.lit(False))), own)
+    return joined.withColumn(attr, moved).select(*facts.columns)
 
 
-def run_to_fixpoint(facts: DataFrame, rules, attrs: list[str], max_rounds: int = 10) -> DataFrame:
+def run_to_fixpoint(facts: DataFrame, rules, attrs: list[str], max_rounds: int = 10, group: str | None = None) -> DataFrame:
     """Apply ``rules`` (functions DataFrame -> DataFrame) in order, round after
-    round, until a round changes nothing.
+    round, until a round changes none of ``attrs``.
 
-    The rules only fill missing values, so a round changed something exactly
-    when the number of unknowns fell.  Each round's result is checkpointed to
-    cut the lineage.  Reaching ``max_rounds`` without a quiet round is an error.
+    Rules may fill, overwrite or clear values.  With ``group``, groups do not affect each other, and
+    only those that the last round changed take part in the next.  Each round's result is
+    checkpointed to cut the lineage.  Reaching ``max_rounds`` without a quiet round is an error.
     """
     work_root(facts.sparkSession)
-    current = facts.checkpoint(eager=True)
-    before = unknowns(current, attrs)
+    settled, active = [], facts
     for _ in range(max_rounds):
-        nxt = current
+        after = active.withColumn("_before", F.struct(*attrs))
         for rule in rules:
-            nxt = rule(nxt)
-        nxt = nxt.checkpoint(eager=True)
-        after = unknowns(nxt, attrs)
-        if after == before:
-            return nxt
-        current, before = nxt, after
+            after = rule(after)
+        after = after.checkpoint()
+        changed = after.where(~F.col("_before").eqNullSafe(F.struct(*attrs)))
+        after = after.drop("_before")
+        if changed.isEmpty():
+            return reduce(DataFrame.unionAll, [*settled, after])
+        active = after
+        if group:
+            groups = changed.select(group).distinct()
+            settled.append(after.join(groups, group, "left_anti").select(*facts.columns))
+            active = after.join(groups, group, "left_semi").select(*facts.columns).checkpoint()
     raise RuntimeError(f"rules did not settle within {max_rounds} rounds")

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sluice.functions.json_text import INTEGER
 from sluice.operators import documents as D
 from sluice.operators import paging as P
 from sluice.operators import schemas as S
+from sluice.operators.exports import export_pages, export_parts, start_after
 from sluice.plans.common import table
-from sluice.session import new_run_dir
+from sluice.session import new_run_dir, path_exists
 
 PAGE_SIZE = 10_000
 EXCLUDED_NAME = "Ava Marlow"
@@ -38,7 +40,8 @@ def _parsed(spark, root) -> DataFrame:
     return D.parse_documents(_docs(spark, root))
 
 
-def _schema_rows(spark, schema: T.StructType) -> DataFrame:
+def schema_rows(spark, schema: T.StructType) -> DataFrame:
+    """``field, data_type`` for every top-level field."""
     return spark.createDataFrame([(f.name, f.dataType.simpleString()) for f in schema.fields],
                                  "field string, data_type string")
 
@@ -50,7 +53,7 @@ def document_field_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def infer_schema(spark: SparkSession, root: str) -> DataFrame:
     """The merged schema of every document, one row per top-level field."""
-    return _schema_rows(spark, S.infer_schema(_docs(spark, root)))
+    return schema_rows(spark, S.infer_schema(_docs(spark, root)))
 
 
 def sample_documents(docs: DataFrame, size: int, pool: int, key: str = "_id") -> DataFrame:
@@ -63,7 +66,7 @@ def sample_documents(docs: DataFrame, size: int, pool: int, key: str = "_id") ->
 def infer_schema_sampled(spark: SparkSession, root: str) -> DataFrame:
     """The schema inferred from a repeatable sample of 1,000 from a pool of 10,000."""
     sample = sample_documents(_docs(spark, root), SAMPLE_SIZE, SAMPLE_POOL)
-    return _schema_rows(spark, S.infer_schema(sample))
+    return schema_rows(spark, S.infer_schema(sample))
 
 
 def infer_map_fields(spark: SparkSession, root: str) -> DataFrame:
@@ -211,31 +214,57 @@ def _export_rows(spark, root) -> DataFrame:
     return kept.select("_id", json.alias("json"))
 
 
-def paged_export(spark: SparkSession, root: str) -> DataFrame:
-    """Kept documents as JSON messages in pages of 10,000, published to an export topic."""
-    rows = P.assign_pages(_export_rows(spark, root), "_id", PAGE_SIZE).select("_id", "page", "json")
-    out = new_run_dir(spark, "export")
-    rows.write.mode("overwrite").parquet(f"{out}/topic=profiles_export")
-    written = spark.read.parquet(f"{out}/topic=profiles_export")
-    (written.groupBy("page").agg(F.max("_id").alias("last_id"))
-     .write.mode("overwrite").parquet(f"{out}/progress"))
-    return written
+EXPORT_COLUMNS = "_id string, page long, json string"
 
 
-def export_after(rows: DataFrame, last_id: str, size: int) -> DataFrame:
-    """Rows not yet exported (key above ``last_id``), pages renumbered from 0."""
-    return P.assign_pages(rows.where(F.col("_id") > F.lit(last_id)), "_id", size)
+def _export(spark, rows: DataFrame, out: str) -> DataFrame:
+    """Publish export messages page by page; a second call with the same ``out`` goes on where the first stopped."""
+    def publish(pages: DataFrame, first: int) -> None:
+        pages.write.mode("overwrite").partitionBy("page").parquet(f"{out}/topic=profiles_export/first_page={first}")
+
+    export_pages(rows, out, publish, PAGE_SIZE)
+    topic = f"{out}/topic=profiles_export"
+    stored = spark.read.schema(EXPORT_COLUMNS).parquet(topic) if path_exists(spark, topic) else spark.createDataFrame([], EXPORT_COLUMNS)
+    return stored.select("_id", "page", "json")
+
+
+def paged_export(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Kept documents as JSON messages in pages of 10,000, published to an export topic.
+
+    Given the folder ``out`` of an export that stopped, it goes on after the last finished page.
+    """
+    return _export(spark, _export_rows(spark, root), out or new_run_dir(spark, "export"))
 
 
 def incremental_export_resume(spark: SparkSession, root: str) -> DataFrame:
-    """Resume the export after the last exported _id, publishing the remaining documents."""
-    rows = export_after(_export_rows(spark, root), CURSOR, PAGE_SIZE).select("_id", "page", "json")
+    """Publish the documents after the last exported _id, with pages numbered from 0."""
     out = new_run_dir(spark, "export-resume")
-    rows.write.mode("overwrite").parquet(f"{out}/topic=profiles_export")
-    written = spark.read.parquet(f"{out}/topic=profiles_export")
-    (written.groupBy("page").agg(F.max("_id").alias("last_id"))
-     .write.mode("overwrite").parquet(f"{out}/progress"))
-    return written
+    start_after(spark, out, CURSOR)
+    return _export(spark, _export_rows(spark, root), out)
+
+
+def sized_export(spark: SparkSession, root: str) -> DataFrame:
+    """The whole collection in 16 parts of about equal size in bytes, and the manifest of the parts."""
+    docs = _docs(spark, root).select("_id", "doc")
+    return export_parts(docs, new_run_dir(spark, "sized-export"), 16, F.octet_length("doc"))
+
+
+FIRST_MS, LAST_MS = -62_135_596_800_000, 253_402_300_799_999
+"""The first and last millisecond of the years 1 to 9999."""
+
+
+def behaviour_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per day and action in the histories of customers: how often it happened, and with how many customers.
+
+    Elements without a whole number of milliseconds and a text as action are passed over.
+    """
+    history = _parsed(spark, root).select("_id", F.explode(D.elements(F.col("v"), "history")).alias("x"))
+    ts, action = D.number_text(D.field_of(F.col("x"), "ts")), D.field_of(F.col("x"), "action")
+    ms = F.when(ts.rlike(INTEGER), ts.try_cast("bigint"))
+    acts = (history.select("_id", ms.alias("ms"), F.when(D.value_kind(action) == "string", D.text_of(action)).alias("action"))
+            .where(F.col("ms").between(FIRST_MS, LAST_MS) & F.col("action").isNotNull()))
+    return (acts.groupBy(F.to_date(F.timestamp_millis("ms")).alias("day"), "action", "_id").count()
+            .groupBy("day", "action").agg(F.sum("count").alias("actions"), F.count("*").alias("customers")))
 
 
 def extended_type_filter(spark: SparkSession, root: str) -> DataFrame:

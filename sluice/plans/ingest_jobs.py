@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sluice.operators import ingest as ing
-from sluice.operators.offsets import ledger_ranges, merge_ledger, unconsumed
+from sluice.operators.offsets import in_ranges, ledger_ranges, merge_ledger, offset_bin, unconsumed
+from sluice.operators.stored import replace_rows
 from sluice.operators.routing import route
 from sluice.plans.common import ingest_spec, messages, table
 from sluice.session import new_run_dir
@@ -67,18 +68,19 @@ def run_ingest(records: DataFrame, spec: IngestSpec, out_dir: str,
 
     ``out_dir/tables/target=<table>`` holds the typed rows of each target table
     and ``target=_rejects`` the quarantined messages.  After the write, the
-    offset ranges consumed (over the unfiltered records of bound topics) are
-    appended to ``out_dir/offset_ledger``.
+    offset ranges of what was written (every message of a bound topic is a row or
+    a reject) are appended to ``out_dir/offset_ledger``, so a message that arrives
+    meanwhile stays unconsumed.
     """
     spark = records.sparkSession
     frame = ing.ingest_outcomes(records, spec)
     frame.write.mode("overwrite").partitionBy("target").parquet(f"{out_dir}/tables")
+    out = IngestOutput(spark, out_dir, spec, frame.schema)
     if group_id is not None:
-        consumed = records.where(F.col("topic").isin(spec.topics()))
-        (ledger_ranges(consumed, group_id)
+        (ledger_ranges(out.frame(), group_id)
          .withColumns({"row_key": F.lit(uuid.uuid4().hex), "update_time": F.current_timestamp()})
          .write.mode("append").parquet(f"{out_dir}/offset_ledger"))
-    return IngestOutput(spark, out_dir, spec, frame.schema)
+    return out
 
 
 def _spec_for(spark, root, table_name=None, topics=None, with_code_map=True) -> IngestSpec:
@@ -240,10 +242,9 @@ def route_then_ingest(spark: SparkSession, root: str) -> DataFrame:
 
 
 def offset_ledger_ranges(spark: SparkSession, root: str) -> DataFrame:
-    """Offset range consumed per topic and partition of bound topics."""
-    spec = _spec_for(spark, root, with_code_map=False)
-    consumed = messages(spark, root).where(F.col("topic").isin(spec.topics()))
-    return merge_ledger(ledger_ranges(consumed, INGEST_GROUP))
+    """Offset range consumed per topic and partition, as an ingest of all bound topics records it."""
+    out = run_ingest(messages(spark, root), _spec_for(spark, root), new_run_dir(spark, "ingest-ledger"))
+    return merge_ledger(out.ledger())
 
 
 def resume_offsets(spark: SparkSession, root: str) -> DataFrame:
@@ -262,6 +263,26 @@ def resume_ingest(spark: SparkSession, root: str) -> DataFrame:
     return out.table(OP_LOG)
 
 
+REPLAY_FROM, REPLAY_UNTIL = "2026-11-01 00:00:00", "2026-11-01 00:30:00"
+
+
+def replay_ingest(spark: SparkSession, root: str, stored: str | None = None, group_id: str = INGEST_GROUP,
+                  since: str = REPLAY_FROM, until: str = REPLAY_UNTIL) -> DataFrame:
+    """The op_log rows of past batches, ingested again by today's specs and codes.
+
+    The batches are those that ``group_id`` recorded from ``since`` to before ``until``.  Their rows
+    of all tables, and their rejects, replace the earlier ones in the folder ``stored``; by default
+    they go to a new one.
+    """
+    ledger = table(spark, root, "offset_ledger").where(
+        (F.col("group_id") == group_id) & (F.col("update_time") >= F.lit(since).cast("timestamp"))
+        & (F.col("update_time") < F.lit(until).cast("timestamp")))
+    spec = _spec_for(spark, root)
+    selected = in_ranges(messages(spark, root), ledger).checkpoint()
+    outcomes = ing.ingest_outcomes(selected, spec)
+    replayed = replace_rows(outcomes, stored or f"{new_run_dir(spark, 'replay-ingest')}/tables", SOURCE_KEY,
+                            {"feed": F.col("topic"), "stretch": offset_bin(F.col("offset"))})
+    return in_table_order(ing.read_table_outcome(replayed, spec, OP_LOG), OP_LOG)
 
 
 def reject_summary(spark: SparkSession, root: str) -> DataFrame:

@@ -278,3 +278,21 @@ JOIN stamped s ON s.topic = m.topic AND s.partition = m.partition AND s."offset"
 WHERE m.value IS NOT NULL AND regexp_matches(m.value, r.regex)
 GROUP BY ALL
 """
+
+# op_log rows of the offset ranges that a group recorded in half an hour.
+REPLAY_INGEST_SQL = f"""
+SELECT * FROM ({OP_LOG_SQL}) o WHERE EXISTS (
+  SELECT 1 FROM offset_ledger l WHERE l.group_id = 'ingest-op' AND l.topic_name = o.topic AND l.partition_num = o.partition
+    AND o."offset" >= l.from_offset AND o."offset" < l.until_offset
+    AND l.update_time >= '2026-11-01 00:00:00' AND l.update_time < '2026-11-01 00:30:00')
+"""
+
+# First lines of routed topics without their digits.
+LOG_PATTERNS_SQL = """
+WITH lines AS (
+  SELECT DISTINCT ON (topic, partition, "offset") topic, value FROM messages m
+  WHERE value IS NOT NULL AND topic IN (SELECT source_topic FROM routes))
+SELECT topic, regexp_replace(split_part(value, chr(10), 1), '[0-9]+', '#', 'g'), count(*), sum(strlen(value)),
+       count(*) FILTER (NOT EXISTS (SELECT 1 FROM routes r WHERE r.source_topic = lines.topic AND regexp_matches(value, r.regex)))
+FROM lines GROUP BY ALL
+"""

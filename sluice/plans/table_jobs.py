@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sluice.functions.decimals import exact_ratio, round_half_even, round_half_up
 from sluice.functions.digest import fingerprint, protect, unprotect
 from sluice.functions.ids import ID_EPOCH_MS, generate_ids
-from sluice.functions.sql import register_functions
+from sluice.functions.sql import register_document_types, register_functions
 from sluice.plans.common import table
 from sluice.session import new_run_dir
 
@@ -132,3 +132,23 @@ def in_ignore_case_filter(spark: SparkSession, root: str) -> DataFrame:
     a = _accounts(spark, root)
     wanted = F.array(*[F.lower(F.lit(c)) for c in CITIES])
     return a.where(F.array_contains(wanted, F.lower("city"))).select("row_id", "city")
+
+
+DOCUMENT_TYPES_QUERY = """
+SELECT row_id,
+       typed_binary_value(base64(encode(acct_no, 'UTF-8')), 5) AS bin,
+       db_pointer('accounts', lpad(lower(hex(row_id)), 24, '0')) AS pointer,
+       scoped_javascript(acct_no, '{}') AS script,
+       flagged_regular_expression(acct_no, 'i') AS pattern,
+       symbol(ccy) AS sym,
+       log_timestamp(unix_seconds(updated_at), fx_units) AS stamp,
+       coalesce(symbol(ccy) = symbol('CNY'), false) AS is_cny
+FROM accounts
+"""
+
+
+def sql_document_types(spark: SparkSession, root: str) -> DataFrame:
+    """Special document values built and compared in SQL text over the accounts."""
+    register_document_types(spark)
+    table(spark, root, "accounts").createOrReplaceTempView("accounts")
+    return spark.sql(DOCUMENT_TYPES_QUERY)

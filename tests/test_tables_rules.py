@@ -93,8 +93,8 @@ def _eliminate(g, i, domain):
 
 
 def _pair(g):
-    amber = [v for v in g.values() if v[1] == "amber"]
-    if len(amber) == 1 and amber[0][0] is not None:
+    amber = [v for v in g.values() if v[1] == "amber" and v[0] is not None and v[0] < 4]
+    if len(amber) == 1:
         nxt = [v for v in g.values() if v[0] == amber[0][0] + 1]
         if len(nxt) == 1 and nxt[0][1] is None:
             nxt[0][1] = "teal"
