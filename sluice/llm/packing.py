@@ -30,6 +30,8 @@ PIECE_TOKENS = 512
 """Longest piece of a tail; shorter pieces pack closer and tear documents more."""
 GROUP_WINDOWS = 128
 """Windows filled at once."""
+WORD_END = "</w>"
+"""How the last token of a run of letters ends in vocabularies that tell word ends."""
 MARKS = b".,;:!?#$%&*|"
 MAX_CACHED_WORDS = 1_000_000
 TEXT_BYTES = 2_000_000
@@ -47,6 +49,9 @@ class TokenIds(dict):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.folds_case = self._ids("WORD") == self._ids("word")
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(WORD_END)]] = True
 
     def _ids(self, text: str) -> list[int]:
         return self.tokenizer.encode(text, add_special_tokens=False).ids
@@ -68,9 +73,26 @@ class TokenIds(dict):
         marked = [(w, core, w[len(core):]) for w in new if len(core := w.rstrip(MARKS)) < len(w) and core[-1:].isalpha()]
         new.difference_update([w for w, _, _ in marked])
         new.update([core for _, core, _ in marked if core not in self], [mark for _, _, mark in marked if mark not in self])
+        words = {w: w.decode() for w in new}
+        letters = [w for w, text in words.items() if text.isalpha()]
+        if self._encode_letters(letters, " ".join([words[w] for w in letters])):
+            new.difference_update(letters)
         self._encode(list(new))
         self.update([(w, self[core] + self[mark]) for w, core, mark in marked])
 
+    def _encode_letters(self, new: list[bytes], text: str) -> bool:
+        """Encode distinct words of letters; False if their ids do not show where words end.
+
+        This is faster than ``_encode``, which needs to know where in the text each token stands.
+        """
+        ids = np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != len(new):
+            return False
+        data, ends = ids.tobytes(), (4 * ends).tolist()
+        self.update([(w, data[a:b]) for w, a, b in zip(new, [0, *ends], ends)])
+        return True
+
     def _encode(self, new: list[bytes]) -> None:
         """Encode distinct words as one text and cut its ids at their bounds."""
         if not new:
