@@ -8,6 +8,9 @@ a DataFrame expression.
 
 from __future__ import annotations
 
+from collections import Counter
+from functools import reduce
+from os.path import commonprefix
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame
@@ -76,21 +79,47 @@ def known_licenses(spark) -> DataFrame:
     return spark.createDataFrame(rows, "license string, text string")
 
 
+def _lasting(word: str) -> str:
+    """The part of a canonical word that every text with it has, however it is spelt there."""
+    for other, usual in SPELLINGS.items():
+        if word in usual.split() and word not in other.split() or usual in word:
+            part = commonprefix([word[word.find(usual):], other]) if usual in word else ""
+            word = part if len(part) >= 4 else ""
+    return word
+
+
+def telling_words(texts: list[str]) -> list[str]:
+    """A few words (or beginnings of words) of which every canonical text has at least one."""
+    left, chosen = [{part for w in text.split() if (part := _lasting(w))} for text in texts], []
+    while left := [words for words in left if not words & set(chosen)]:
+        counts = Counter(word for words in left for word in words)
+        if not counts:
+            return [""]
+        chosen.append(max(counts, key=lambda w: (counts[w], len(w), w)))
+    return chosen
+
+
 def find_licenses(docs: DataFrame, known: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``doc, license, entire`` for every document that is, or has a line or paragraph that is, a known licence text.
 
     ``entire`` tells whether the document as a whole is that text.  Null and empty texts and
-    lines match nothing; paragraphs end at lines without letters and digits; a licence is listed once per document, whatever its number of lines.
+    lines match nothing; paragraphs end at lines without letters and digits; a licence is listed once per document,
+    whatever its number of lines.  Rows that repeat an id count as one document.
     ``known`` has ``license, text`` and is a reference table that fits in memory.
+
+    Only texts, lines and paragraphs with one of the telling words are put in canonical form; no
+    other can match.
     """
-    digest = F.sha2(canonical(F.col("unit.text")), 256)
+    wanted = known.select("license", canonical(F.col("text")).alias("text")).where("text != ''").distinct()
+    telling = telling_words([r.text for r in wanted.select("text").distinct().collect()])
+    may_match = lambda text: reduce(Column.__or__, [F.contains(text, F.lit(w)) for w in telling]) if telling else F.lit(False)
+
+    units = docs.select(F.col(quoted(id_col)).alias("doc"), F.lower(F.col(quoted(text_col))).alias("text")).where(may_match(F.col("text")))
     paragraphs = F.filter(F.split("text", r"\n(?:[^\p{L}\p{N}\n]*\n)+"), lambda part: part.contains("\n"))
-    units = docs.select(F.col(quoted(id_col)).alias("doc"), F.coalesce(F.col(quoted(text_col)), F.lit("")).alias("text"))
+    parts = F.filter(F.concat(F.split("text", "\n"), paragraphs), may_match)
     units = units.select("doc", F.explode(F.concat(
         F.array(F.struct(F.lit(True).alias("entire"), F.col("text").alias("text"))),
-        F.transform(F.array_distinct(F.concat(F.split("text", "\n"), paragraphs)),
-                    lambda part: F.struct(F.lit(False).alias("entire"), part.alias("text"))))).alias("unit"))
-    wanted = (known.select("license", F.sha2(canonical(F.col("text")), 256).alias("digest"))
-              .where(F.col("digest") != F.sha2(F.lit(""), 256)).distinct())
-    return (units.select("doc", "unit.entire", digest.alias("digest")).join(F.broadcast(wanted), "digest")
-            .groupBy("doc", "license").agg(F.max("entire").alias("entire")))
+        F.transform(F.array_distinct(parts), lambda part: F.struct(F.lit(False).alias("entire"), part.alias("text"))))).alias("unit"))
+    digests = wanted.select("license", F.sha2("text", 256).alias("digest"))
+    return (units.select("doc", "unit.entire", F.sha2(canonical(F.col("unit.text")), 256).alias("digest"))
+            .join(F.broadcast(digests), "digest").groupBy("doc", "license").agg(F.max("entire").alias("entire")))

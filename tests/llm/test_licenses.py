@@ -2,7 +2,9 @@
 
 import textwrap
 
+from sluice.llm import licenses
 from sluice.llm.licenses import find_licenses, known_licenses, TEXTS
+from tests.oracle import data_dir
 
 
 def test_matches_whole_texts_and_lines_only(spark):
@@ -40,3 +42,15 @@ def test_titles_and_headers(spark):
     df = spark.createDataFrame(docs, "doc_id long, text string")
     got = {tuple(r) for r in find_licenses(df, known_licenses(spark)).collect()}
     assert {(1, "MIT", True), (2, "Apache-2.0", False), (3, "GPL-3.0", False), (4, "Apache-2.0", True)} == got
+
+
+def test_skipped_texts_match_nothing(spark, monkeypatch):
+    """With every text in canonical form the result is the same, whatever the spelling."""
+    texts = [r.text for r in spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").select("text").collect()]
+    for path in TEXTS.glob("*.txt"):
+        whole = path.read_text()
+        texts += [whole, whole.replace("license", "licence").replace("sublicen", "sub-licen").replace("organization", "organisation"), whole.upper()]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {tuple(r) for r in find_licenses(df, known_licenses(spark)).collect()}
+    monkeypatch.setattr(licenses, "telling_words", lambda texts: [""])
+    assert got == {tuple(r) for r in find_licenses(df, known_licenses(spark)).collect()} and len({name for _, name, _ in got}) > 12
