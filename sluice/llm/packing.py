@@ -18,7 +18,8 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -162,12 +163,12 @@ def fill(sizes: list[int], capacity: int) -> list[list[int]]:
         windows += 1
 
 
-def _encoded(batches: Iterator[pa.RecordBatch], ids_of: TokenIds) -> Iterator[tuple[int, bytes]]:
-    """Document ids and token ids, a few texts at a time."""
+def _encoded(batches: Iterator[pa.RecordBatch], ids_of: TokenIds) -> Iterator[tuple[tuple[int, int], bytes]]:
+    """Document ids with their places, and token ids, a few texts at a time."""
     docs, texts, held = [], [], 0
     for batch in batches:
-        for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-            docs.append(doc)
+        for doc, place, text in zip(batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(1)):
+            docs.append((doc, place))
             texts.append(text.as_py() or b"")
             held += len(texts[-1])
             if held >= TEXT_BYTES:
@@ -183,7 +184,7 @@ def _pack(path: str, capacity: int, piece: int, end: int):
     """Pieces of the documents of one task, in whole groups of sequences."""
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         closing = np.array([end], "<u4").tobytes()
-        sequence = TaskContext.get().partitionId() << 36
+        sequence, at_place = None, None
         full, tails, held = [], [], 0
 
         def flush() -> pa.RecordBatch:
@@ -201,7 +202,11 @@ def _pack(path: str, capacity: int, piece: int, end: int):
                 zip(*out), [pa.int64()] * 3 + [pa.binary()] + [pa.int64()] * 3)],
                 ["doc", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
 
-        for doc, ids in _encoded(batches, token_ids(path)):
+        for (doc, place), ids in _encoded(batches, token_ids(path)):
+            if place != at_place or sequence is None:
+                if full or tails:
+                    yield flush()
+                sequence, at_place = (TaskContext.get().partitionId() if place is None else place) << 28, place
             ids += closing
             total = len(ids) // 4
             tail = total - total % capacity
@@ -216,8 +221,22 @@ def _pack(path: str, capacity: int, piece: int, end: int):
     return rows
 
 
+def stored_place(docs: DataFrame) -> Column | None:
+    """For rows read from files that Spark wrote: a number that follows the order of the files, and of large stretches in one.
+
+    None for rows that are worked out from others, which have no such place.
+    """
+    try:
+        docs.select("_metadata.file_name")
+    except AnalysisException:
+        return None
+    number = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
+    return F.coalesce(number, F.lit(0)) * 2 ** 14 + F.floor(F.col("_metadata.file_block_start") / 2 ** 24)
+
+
 def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text",
-                   capacity: int = CAPACITY, piece: int = PIECE_TOKENS, end: int = END_OF_TEXT) -> DataFrame:
+                   capacity: int = CAPACITY, piece: int = PIECE_TOKENS, end: int = END_OF_TEXT,
+                   place: Column | None = None) -> DataFrame:
     """Pieces of tokenized documents and their places in sequences of up to ``capacity`` tokens.
 
     ``tokenizer`` is the path of a tokenizer file, on every machine, for which white space
@@ -226,7 +245,11 @@ def pack_documents(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text
     doc_tokens, sequence_id, offset``, with ids as little-endian 32-bit numbers.  Every
     token lies in exactly one piece, and the pieces of a sequence leave no gaps.  Repeated
     rows are packed again.
+
+    Sequences are numbered as documents are read.  If these lie in files in an order that is to
+    last, ``place`` gives each file (or stretch of one) its number, see ``stored_place``.
     """
     return docs.select(F.col(quoted(id_col)).cast("long").alias("doc"),
-                       F.col(quoted(text_col)).cast("binary").alias("data")).mapInArrow(
+                       F.col(quoted(text_col)).cast("binary").alias("data"),
+                       (F.lit(None) if place is None else place).cast("long").alias("place")).mapInArrow(
         _pack(tokenizer, capacity, piece, end), PIECES)

@@ -48,3 +48,31 @@ def test_null_and_repeated_ids(spark):
     assert sorted(r.text for r in mixed) == sorted(x for _, x in kept)
     assert len({r.doc_id for r in mixed}) == len(mixed) and None not in {r.doc_id for r in mixed}
     assert [r.doc_id >= 1 << 62 for r in mixed if r.text == text] == [True]
+
+
+def test_no_text_is_lost_to_a_repeated_id(spark):
+    rows = [(1, "a", "x"), (1, "b", "x"), (1, "b", "x"), (None, "c", None), (None, "d", None), (2, None, "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    got = corpus_pipeline.with_own_ids(docs).collect()
+    assert sorted((r.text or "") for r in got) == ["", "a", "b", "c", "d"] and len({r.doc_id for r in got}) == 5
+    assert {(r.doc_id, r.text) for r in got if r.doc_id < 100} == {(1, "a"), (2, None)}
+
+
+def test_empty_tables_pass_through(spark, tmp_path):
+    root = data_dir("sf0.001")
+    docs = spark.read.parquet(root + "/documents.parquet").limit(0)
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, root)
+        assert docs.count() == 0, name
+
+
+def test_sequences_follow_the_stored_order(spark, tmp_path):
+    docs = spark.read.parquet(data_dir("sf0.001") + "/documents.parquet").repartitionByRange(5, "doc_id").sortWithinPartitions("doc_id")
+    docs.write.parquet(f"{tmp_path}/docs")
+    pieces = corpus_pipeline.packed(spark, spark.read.parquet(f"{tmp_path}/docs"), "").groupBy("sequence_id").agg(F.min("doc"), F.max("doc"))
+    ends = {}
+    for sequence, low, high in sorted(pieces.collect()):
+        stretch = ends.setdefault(sequence >> 28, [low, high])
+        stretch[:] = min(stretch[0], low), max(stretch[1], high)
+    bounds = [x for _, stretch in sorted(ends.items()) for x in stretch]
+    assert len(ends) > 1 and bounds == sorted(bounds)
