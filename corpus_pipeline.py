@@ -3,6 +3,10 @@
 Every stage is a function of the session, the documents it is given and the folder of
 tables; what it returns is written and read again before the next stage.  The first stage
 gives every document an id of its own, on which the later ones rely.
+
+Documents with null or empty texts fail the quality rules.  Empty tables pass through all stages.
+Columns beside those of ``documents`` stay as they are until the last stage; the names
+``n_words`` and ``n_removed`` are taken by the third.
 """
 
 from __future__ import annotations
@@ -15,7 +19,7 @@ from pyspark.sql import functions as F
 from sluice.llm.jobs import tokenizer_file
 from sluice.llm.mixing import in_mixing_order, mixing_order
 from sluice.llm.near_duplicates import near_duplicate_groups
-from sluice.llm.packing import pack_documents
+from sluice.llm.packing import pack_documents, stored_place
 from sluice.llm.quality import quality_verdicts
 from sluice.llm.repeats import remove_repeats
 from sluice.llm.tables import store
@@ -23,19 +27,23 @@ from sluice.sources.tables import read_table
 
 
 def with_own_ids(docs: DataFrame) -> DataFrame:
-    """``docs`` with one row per ``doc_id`` and no null ids.
+    """``docs`` with an id of its own for every different row, and no null ids.
 
-    A document without an id gets a large one that follows from its content, so it comes
-    after the others where the first of several documents is kept.  Of rows that repeat an
-    id, the smallest by its other columns stays.
+    Of different rows with the same ``doc_id`` the smallest by its other columns keeps it.  The others,
+    and rows without an id, get a large one that follows from their content, so they come
+    after the rest where the first of several documents is kept.  Exact repeats of a row count once.
     """
     others = [c for c in docs.columns if c != "doc_id"]
-    made = F.shiftrightunsigned(F.xxhash64(*others), 2) + F.lit(1 << 62)
-    docs = docs.withColumn("doc_id", F.coalesce("doc_id", made))
-    repeated = docs.groupBy("doc_id").count().where("count > 1").select("doc_id")
-    smallest = (docs.join(repeated, "doc_id", "left_semi").groupBy("doc_id").agg(F.min(F.struct(*others)).alias("row"))
-                .select("doc_id", "row.*").select(*docs.columns))
-    return docs.join(repeated, "doc_id", "left_anti").unionByName(smallest)
+    made = F.shiftrightunsigned(F.xxhash64(*docs.columns), 2) + F.lit(1 << 62)
+    repeated = docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select("doc_id")
+    same = docs["doc_id"].eqNullSafe(repeated["doc_id"])
+    rows = docs.join(repeated, same, "left_semi").distinct()
+    first = rows.groupBy("doc_id").agg(F.min(F.struct(*others)).alias("first"))
+    r, f = rows.withColumn("made", made).alias("r"), first.alias("f")
+    keeps = F.col("r.doc_id").isNotNull() & F.struct(*[F.col(f"r.{c}") for c in others]).eqNullSafe(F.col("f.first"))
+    renamed = r.join(f, F.col("r.doc_id").eqNullSafe(F.col("f.doc_id"))).select(
+        *[F.when(keeps, F.col("r.doc_id")).otherwise(F.col("r.made")).alias(c) if c == "doc_id" else F.col(f"r.{c}") for c in docs.columns])
+    return docs.join(repeated, same, "left_anti").unionByName(renamed)
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +70,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Pieces of documents and their token ids, placed in training sequences."""
-    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Pieces of documents and their token ids, placed in training sequences in the order in which ``docs`` is stored."""
+    return pack_documents(docs, tokenizer_file("word_bpe_49k.json"), place=stored_place(docs))
 
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
