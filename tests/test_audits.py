@@ -50,3 +50,15 @@ def test_hash_tables(spark, sf01):
     got = {(r.table_name, r._id): dict(zip(r.column_names, r.column_values)) for r in
            keyed_jobs.infer_hash_tables(spark, sf01).collect()}
     assert got == {k: {n: row[n][3] if n in row else None for n in sorted(names[k[0]])} for k, row in latest.items()}
+
+
+def test_spec_scan_lists_the_columns_of_bound_topics(spark, tmp_path):
+    bindings = [("a", "t", "7C407C", "text", ""), ("b", "t", None, "json", ""), ("c", "none", "2c", "text", "")]
+    specs = [("t", "y", " DateTime", 9, "yyyy"), ("t", "x", "INT ", 2, None), ("t", "z", "char", None, None)]
+    spark.createDataFrame(bindings, "topic_name string, table_name string, field_split string, format string, topic_desc string") \
+        .write.parquet(f"{tmp_path}/topic_bindings.parquet")
+    spark.createDataFrame(specs, "table_name string, column_name string, column_type string, column_index int, column_data string") \
+        .write.parquet(f"{tmp_path}/column_specs.parquet")
+    got = sorted((tuple(r) for r in ingest_jobs.spec_scan(spark, str(tmp_path)).collect()), key=lambda r: (r[0], r[5]))
+    columns = [(3, 1, "x", "int", None), (3, 2, "y", "datetime", "yyyy"), (3, 3, "z", "char", None)]
+    assert got == [("a", "t", "text", "|@|", *c) for c in columns] + [("b", "t", "json", None, *c) for c in columns]
