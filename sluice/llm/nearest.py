@@ -3,8 +3,9 @@
 Vectors get binary codes: centred, rotated by learned rotations that lose little when only
 signs are kept, and cut to signs.  The codes are split into short substrings.  Two codes that
 differ in at most r bits differ in at most r / m bits in one of m substrings, so looking up
-the near values of each substring finds every code within the radius.  What is found is ranked
-by exact inner products of the original vectors.
+the near values of each substring finds every code within the radius.  Queries with too few
+rows within it look further.  What is found is ranked by exact inner products of the original
+vectors.
 
 Rows are dealt to blocks and queries visit every block, so each task holds one block and
 one block of queries whatever the input.  The rotations and the radius are fitted on a
@@ -76,23 +77,59 @@ class Codes:
         return int(np.quantile(BITS[codes[near] ^ asked[:, None]].sum(axis=2, dtype=np.int64), RECALL))
 
 
+class Buckets:
+    """The codes of a block's rows, found by the values of their substrings."""
+
+    def __init__(self, codes: np.ndarray, bits: int) -> None:
+        self.codes, self.bits = codes, bits
+        # As many values for a substring as there are rows, so that most buckets hold few.
+        self.parts = max(1, round(bits / max(1, np.log2(max(2, len(codes))))))
+        self.width = -(-bits // self.parts)
+        values = self._values(codes).ravel()
+        self.rows = (np.argsort(values, kind="stable") // self.parts).astype(np.int32)
+        self.starts = np.concatenate([[0], np.cumsum(np.bincount(values, minlength=self.parts << self.width))])
+        changes = np.arange(1 << self.width)
+        apart = np.bitwise_count(changes)
+        self.changes = changes[np.argsort(apart, kind="stable")]
+        self.within = np.cumsum(np.bincount(apart))
+
+    def _values(self, codes: np.ndarray) -> np.ndarray:
+        """Each code's substrings as numbers, those of different substrings apart."""
+        parts = np.array_split(np.unpackbits(codes, axis=1, count=self.bits), self.parts, axis=1)
+        return np.stack([(p @ (1 << np.arange(p.shape[1]))) + (i << self.width) for i, p in enumerate(parts)], axis=1)
+
+    def looked_up(self, code: np.ndarray, radius: int) -> np.ndarray:
+        """Rows that share a near value of some substring: all within the radius, and some beyond it."""
+        near = self.changes[:self.within[min(radius // self.parts, self.width)]]
+        buckets = (self._values(code[None])[0][:, None] ^ near).ravel()
+        first, size = self.starts[buckets], self.starts[buckets + 1] - self.starts[buckets]
+        at = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
+        found = np.zeros(len(self.codes), bool)
+        found[self.rows[at]] = True
+        return np.flatnonzero(found)
+
+    def within_radius(self, code: np.ndarray, radius: int, least: int) -> np.ndarray:
+        """Rows whose codes differ in at most ``radius`` bits, or in more if fewer than ``least`` do."""
+        while True:
+            rows = self.looked_up(code, radius)
+            rows = rows[BITS[self.codes[rows] ^ code].sum(axis=1, dtype=np.int64) <= radius]
+            if len(rows) >= least or radius >= self.bits:
+                return rows
+            radius += self.parts
+
+
 def search_block(codes: Codes, ids: np.ndarray, x: np.ndarray, query_ids: np.ndarray, queries: np.ndarray,
-                 k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Query id, row id and inner product of the ``k`` best found rows of a block for each query."""
-    index, asked = codes.of(x), codes.of(queries, True)
-    columns = np.ascontiguousarray(index.T)
-    apart = codes.radius // len(columns)
+                 k: int, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Query id, row id and inner product of the ``k`` best found rows of a block for each query.
+
+    Each query finds at least ``least`` rows, if the block has as many.
+    """
+    index, asked = Buckets(codes.of(x), codes.turn.shape[1]), codes.of(queries, True)
     out = []
     for name, query, code in zip(query_ids, queries, asked):
-        found = np.zeros(len(x), bool)
-        for column, value in zip(columns, code):
-            found |= (BITS[np.arange(256) ^ value] <= apart)[column]
-            if found.all():
-                break
-        rows = np.flatnonzero(found & (ids != name))
-        distance = BITS[index[rows] ^ code].sum(axis=1, dtype=np.int64)
-        radius = max(codes.radius, np.partition(distance, k - 1)[k - 1]) if len(rows) > k else codes.radius * 1000
-        rows = rows[distance <= radius]
+        # One more, as a query may find itself.
+        rows = index.within_radius(code, codes.radius, least + 1)
+        rows = rows[ids[rows] != name]
         score = (x[rows] * query).sum(axis=1)
         best = np.lexsort((ids[rows], -score))[:k]
         out.append((np.full(len(best), name), ids[rows[best]], score[best]))
@@ -125,6 +162,8 @@ def nearest_vectors(vectors: DataFrame, queries: str, k: int = 20, id_col: str =
     size = min(max(total // TASKS, BLOCK_ROWS[0]), BLOCK_ROWS[1])
     asked = rows.where(queries)
     blocks, turns = -(-total // size), -(-asked.count() // size)
+    # Twice an even share of k from every block makes k in all, also where blocks are uneven.
+    least = 2 * -(-k // max(1, blocks))
     deal = lambda n: F.pmod(F.xxhash64("id"), F.lit(max(1, n))).cast("int")
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(max(1, n) - 1)))
     left = rows.withColumn("block", deal(blocks)).withColumn("turn", every(turns))
@@ -135,7 +174,7 @@ def nearest_vectors(vectors: DataFrame, queries: str, k: int = 20, id_col: str =
             flat = table["vector"].combine_chunks().flatten().to_numpy(zero_copy_only=False)
             return table["id"].to_numpy(), flat.reshape(len(table), -1)
 
-        found = search_block(codes, *unpack(base), *unpack(looking), k) if len(base) and len(looking) else ([], [], [])
+        found = search_block(codes, *unpack(base), *unpack(looking), k, least) if len(base) and len(looking) else ([], [], [])
         return pa.table({"query_id": pa.array(found[0], pa.int64()), "id": pa.array(found[1], pa.int64()),
                          "score": pa.array(found[2], pa.float64())})
 

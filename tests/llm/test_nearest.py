@@ -2,7 +2,7 @@
 
 import numpy as np
 
-from sluice.llm.nearest import nearest_vectors
+from sluice.llm.nearest import BITS, Buckets, Codes, nearest_vectors
 from tests.oracle import data_dir
 
 
@@ -42,3 +42,32 @@ def test_lengths_ties_and_odd_vectors(spark):
     few = nearest_vectors(df.where("vec_id < 5"), "id = 0").collect()
     assert sorted(r.id for r in few) == [1, 2, 3, 4]
     assert nearest_vectors(df.limit(0), "id = 0").count() == 0
+
+
+def test_buckets_find_every_code_within_the_radius():
+    random = np.random.default_rng(2)
+    for rows, bits in ((1, 28), (300, 28), (3000, 100)):
+        codes = np.packbits(random.integers(0, 2, (rows, bits), np.uint8), axis=1)
+        index = Buckets(codes, bits)
+        for code in codes[:20]:
+            distance = BITS[codes ^ code].sum(axis=1, dtype=int)
+            for radius in (0, 7, bits // 3, bits):
+                assert set(np.flatnonzero(distance <= radius)) == set(index.within_radius(code, radius, 1))
+            assert len(index.within_radius(code, 0, 25)) >= min(25, rows)
+
+
+def test_clustered_vectors_leave_most_rows_untouched(spark):
+    random = np.random.default_rng(3)
+    centres = random.normal(size=(300, 32))
+    x = centres[np.arange(12_000) % 300] + random.normal(size=(12_000, 32)) * 0.15
+    codes = Codes(x[:4000], np.linalg.norm(x, axis=1).max(), 10)
+    index = Buckets(codes.of(x), codes.turn.shape[1])
+    touched = [len(index.looked_up(code, codes.radius)) for code in codes.of(x[:50], True)]
+    assert np.mean(touched) < 0.3 * len(x)
+    ids = np.arange(len(x))
+    got = {}
+    for r in nearest_vectors(spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>"),
+                             "id < 60").collect():
+        got.setdefault(r.query_id, set()).add(r.id)
+    hits = [len(got[q] & {i for i, _ in brute(ids, x, q, 20)}) for q in range(60)]
+    assert all(len(v) == 20 for v in got.values()) and np.mean(hits) >= 0.9 * 20
