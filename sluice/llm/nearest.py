@@ -77,14 +77,23 @@ class Codes:
         return int(np.quantile(BITS[codes[near] ^ asked[:, None]].sum(axis=2, dtype=np.int64), RECALL))
 
 
+def as_words(codes: np.ndarray) -> np.ndarray:
+    """Codes as rows of 64-bit numbers, filled up with zeros."""
+    return np.pad(codes, ((0, 0), (0, -codes.shape[1] % 8))).view(np.uint64)
+
+
 class Buckets:
     """The codes of a block's rows, found by the values of their substrings."""
 
     def __init__(self, codes: np.ndarray, bits: int) -> None:
-        self.codes, self.bits = codes, bits
+        self.codes, self.bits, self.words = codes, bits, as_words(codes)
         # As many values for a substring as there are rows, so that most buckets hold few.
         self.parts = max(1, round(bits / max(1, np.log2(max(2, len(codes))))))
         self.width = -(-bits // self.parts)
+        # What each bit adds to the number of its substring.
+        part = np.arange(bits) * self.parts // bits
+        self.weights = np.zeros((bits, self.parts))
+        self.weights[np.arange(bits), part] = 2.0 ** (np.arange(bits) - np.searchsorted(part, part))
         values = self._values(codes).ravel()
         self.rows = (np.argsort(values, kind="stable") // self.parts).astype(np.int32)
         self.starts = np.concatenate([[0], np.cumsum(np.bincount(values, minlength=self.parts << self.width))])
@@ -95,12 +104,17 @@ class Buckets:
 
     def _values(self, codes: np.ndarray) -> np.ndarray:
         """Each code's substrings as numbers, those of different substrings apart."""
-        parts = np.array_split(np.unpackbits(codes, axis=1, count=self.bits), self.parts, axis=1)
-        return np.stack([(p @ (1 << np.arange(p.shape[1]))) + (i << self.width) for i, p in enumerate(parts)], axis=1)
+        values = np.unpackbits(codes, axis=1, count=self.bits) @ self.weights
+        return values.astype(np.int64) + (np.arange(self.parts) << self.width)
 
     def looked_up(self, code: np.ndarray, radius: int) -> np.ndarray:
-        """Rows that share a near value of some substring: all within the radius, and some beyond it."""
+        """Rows that share a near value of some substring: all within the radius, and some beyond it.
+
+        Where there are more near values than rows, that is every row.
+        """
         near = self.changes[:self.within[min(radius // self.parts, self.width)]]
+        if len(near) * self.parts >= len(self.codes):
+            return np.arange(len(self.codes))
         buckets = (self._values(code[None])[0][:, None] ^ near).ravel()
         first, size = self.starts[buckets], self.starts[buckets + 1] - self.starts[buckets]
         at = np.arange(size.sum()) + np.repeat(first - np.cumsum(size) + size, size)
@@ -110,9 +124,10 @@ class Buckets:
 
     def within_radius(self, code: np.ndarray, radius: int, least: int) -> np.ndarray:
         """Rows whose codes differ in at most ``radius`` bits, or in more if fewer than ``least`` do."""
+        words = as_words(code[None])[0]
         while True:
             rows = self.looked_up(code, radius)
-            rows = rows[BITS[self.codes[rows] ^ code].sum(axis=1, dtype=np.int64) <= radius]
+            rows = rows[np.bitwise_count(self.words[rows] ^ words) @ np.ones(len(words), np.float32) <= radius]
             if len(rows) >= least or radius >= self.bits:
                 return rows
             radius += self.parts
