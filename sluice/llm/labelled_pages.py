@@ -61,4 +61,13 @@ PAGES = [
     "<body>" + "".join(f"""<div class="{TEXT[i % len(TEXT)]}" main=1><h2>Title</h2><p>{PROSE}</p><div class="{word}" main=0>{PROSE}</div>
     <p>{SHORT}</p><div class="{word}" main=0><h3>Title</h3><p>{PROSE}</p></div><p>{PROSE}</p><ul><li>{SHORT}</li></ul><p>{PROSE}</p></div>"""
                        for i, word in enumerate(NOISE)) + "</body>",
+    # Plain boxes, whose classes say nothing.
+    f"""<body><div><a href="/">Home</a> <a href="/n">News</a></div><div><ul>{LINKS}</ul></div><div main=1><h1>Title</h1><p>{PROSE}</p>
+    <p>{PROSE}</p><p>{SHORT}</p><p>{PROSE}</p><h2>More</h2><p>{PROSE}</p></div><div><h3>Title</h3><ul>{LINKS}</ul></div>
+    <div><p>{PROSE}</p></div><div>{SHORT}</div></body>""",
+    f"""<body><div><div><div>{SHORT}</div><div>{LINKS}</div></div><div><div main=1><h2>Title</h2><p>{PROSE}</p><p>{PROSE}</p>
+    <ul><li>{SHORT}</li><li>{PROSE}</li></ul><p>{PROSE}</p></div><div><h3>Title</h3><p>{SHORT}</p><a href="/">Next</a></div></div>
+    <div><p>{SHORT}</p><p><a href="/a">About us</a></p></div></div></body>""",
+    f"""<body><table><tr><td><a href="/">Home</a><a href="/n">News</a></td><td main=1><h1>Title</h1>{PROSE}<p>{PROSE}</p><p>{PROSE}</p>
+    <p>{SHORT}</p></td><td>{SHORT}</td></tr></table><div><p>{SHORT}</p></div></body>""",
 ]

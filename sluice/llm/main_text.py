@@ -2,8 +2,10 @@
 
 Every block element and every stretch of text in it is a node that either belongs to the
 main text or does not.  A node depends on its parent, and its looks (tag, words in its class
-and id, length, share of links) depend on its state.  Sum-product messages up and down the
+and id, lengths of texts, share of links) depend on its state.  Sum-product messages up and down the
 tree give the exact chance that a node belongs to the main text, given the whole page.
+A plain box whose classes say nothing shows instead how many long texts it holds and whether
+most of what it holds is links.
 Both kinds of potentials are counted on labelled pages.
 """
 
@@ -36,6 +38,9 @@ BLOCKS = {"address", "article", "aside", "blockquote", "body", "center", "dd", "
 CLOSED_BY_ITSELF = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
                     "td": {"td", "th"}, "th": {"td", "th"}}
 BREAKS = {"br", "hr", "wbr", "img", "input"}
+PLAIN = {"body", "center", "div", "td"}
+"""Elements that may hold anything."""
+PARAGRAPHS = {"blockquote", "dd", "dl", "dt", "figcaption", "figure", "h1", "h2", "h3", "h4", "h5", "h6", "li", "ol", "p", "pre", "ul"}
 SMOOTHING = 0.05
 
 
@@ -46,6 +51,7 @@ class Node:
     tag: str
     parent: int
     looks: list[str] = field(default_factory=list)
+    holds: list[str] = field(default_factory=list)
     text: list[str] = field(default_factory=list)
     linked: int = 0
     main: bool = False
@@ -54,6 +60,7 @@ class Node:
 def read_page(html: str) -> list[Node]:
     """The nodes of a page in page order, parents first; tolerant of unclosed and stray tags."""
     nodes, stack, end, link, run = [Node("html", -1)], [0], 0, 0, None
+    opened: Counter[str] = Counter()
 
     def add(piece: str) -> None:
         nonlocal run
@@ -78,24 +85,39 @@ def read_page(html: str) -> list[Node]:
         elif tag in BLOCKS:
             run = None
             if closing:
-                if at := next((i for i in range(len(stack) - 1, 0, -1) if nodes[stack[i]].tag == tag), 0):
-                    del stack[at:]
+                # A tag that closes nothing is passed over at once, however many boxes are open.
+                while opened[tag]:
+                    last = nodes[stack.pop()].tag
+                    opened[last] -= 1
+                    if last == tag:
+                        break
                 continue
             ends = CLOSED_BY_ITSELF.get(tag, {"p"})
             while len(stack) > 1 and nodes[stack[-1]].tag in ends:
-                stack.pop()
+                opened[nodes[stack.pop()].tag] -= 1
             values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(found[3])} if found[3] else {}
             names = WORD.findall(f"{values.get('class', '')} {values.get('id', '')} {values.get('role', '')}".lower())
             main = values["main"] == "1" if values.get("main") in ("0", "1") else nodes[stack[-1]].main
             nodes.append(Node(tag, stack[-1], [f"<{tag}>", *set(names)], main=main))
             if tag != "hr":
                 stack.append(len(nodes) - 1)
+                opened[tag] += 1
     add(unescape(html[end:]))
-    for node in nodes:
+    holder, long, size, linked = ([0] * len(nodes) for _ in range(4))
+    children = Counter(node.parent for node in nodes)
+    for i, node in enumerate(nodes[1:], 1):
+        # A box around a single text is a paragraph by another name.
+        holder[i] = i if node.tag in BLOCKS - PARAGRAPHS and children[i] > 1 else holder[node.parent]
         if not node.tag:
             text = " ".join("".join(node.text).split())
             node.looks = [f"long {len(text.split()) >= 12}", f"links {2 * node.linked > len(text)}"]
             node.text = [text]
+            size[holder[i]] += len(text)
+            linked[holder[i]] += node.linked
+            long[holder[i]] += len(text.split()) >= 12 and 2 * node.linked <= len(text)
+    for i, node in enumerate(nodes):
+        if node.tag in PLAIN and size[i]:
+            node.holds = [f"holds {min(long[i], 3)} long", f"holds links {2 * linked[i] > size[i]}"]
     return nodes
 
 
@@ -106,9 +128,14 @@ class Model:
     passed: list[list[float]]
     looks: dict[str, tuple[float, float]]
 
+    def known(self, node: Node) -> list[str]:
+        """The looks of a node that say something; what it holds counts only if its classes are unknown."""
+        looks = [x for x in node.looks if x in self.looks]
+        return looks if len(looks) > 1 else looks + [x for x in node.holds if x in self.looks]
+
     def chances(self, nodes: list[Node]) -> list[float]:
         """The chance of each node to belong to the main text."""
-        odds = [sum(self.looks[x][1] - self.looks[x][0] for x in n.looks if x in self.looks) for n in nodes]
+        odds = [sum(self.looks[x][1] - self.looks[x][0] for x in self.known(n)) for n in nodes]
         up, (off, on) = odds[:], self.passed
         # Upward: what a node's subtree says about its parent, as log odds.
         sent = [0.0] * len(nodes)
@@ -136,7 +163,7 @@ def train(pages: Iterable[str] = PAGES) -> Model:
         for node in nodes[1:]:
             passed[nodes[node.parent].main, node.main] += 1
             states[node.main] += 1
-            for look in node.looks:
+            for look in node.looks if len(node.looks) > 1 else node.looks + node.holds:
                 seen[look][node.main] += 1
     rates = [[(passed[a, b] + SMOOTHING) / (passed[a, False] + passed[a, True] + 2 * SMOOTHING) for b in (False, True)]
              for a in (False, True)]

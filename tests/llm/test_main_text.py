@@ -1,6 +1,7 @@
 """Main text of pages: templates that were held out, odd markup and odd rows."""
 
 import re
+from time import process_time
 
 from sluice.llm.labelled_pages import PAGES
 from sluice.llm.main_text import extract_main_text, main_text, read_page, train
@@ -23,7 +24,7 @@ def test_marginals_match_enumeration():
     weight = [0.0, 0.0]
     inside = [[0.0, 0.0] for _ in nodes]
     for state in product((0, 1), repeat=len(nodes)):
-        total = sum(MODEL.looks[x][s] for n, s in zip(nodes, state) for x in n.looks if x in MODEL.looks)
+        total = sum(MODEL.looks[x][s] for n, s in zip(nodes, state) for x in MODEL.known(n))
         total += sum(MODEL.passed[state[n.parent]][s] for n, s in list(zip(nodes, state))[1:])
         weight[0] += exp(total)
         for i, s in enumerate(state):
@@ -49,3 +50,22 @@ def test_odd_rows(spark):
     assert got[1] == got[2] == got[5] == ("", 0) and got[3] == ("a < b &am", 9) and got[4] == ("1 < 2", 5)
     assert re.fullmatch(r"(x\n){2999}x", got[6][0])
     assert extract_main_text(df.limit(0)).count() == 0
+
+
+def test_plain_boxes_whose_classes_say_nothing():
+    first = "Rivers in the north rose again on Friday after three days of rain, and several roads were closed by noon."
+    second = "Officials said that the water should fall by the weekend, although more showers are expected in the hills."
+    third = "Farmers moved their animals to higher ground while volunteers filled bags with sand along the lower bank."
+    box = """<body><div{0}><div{0}><a href=/>Start</a><a href=/w>Weather</a></div><div{0}><div{0}><h1>Floods</h1><p>{1}</p><p>{2}</p>
+    <p>Nobody was hurt.</p><p>{3}</p></div><div{0}><h4>Popular</h4><ul><li><a href=/1>One thing</a></li><li><a href=/2>Two</a></li></ul>
+    </div></div><div{0}>Copyright</div></div></body>"""
+    for name in ("", ' class="css-1x9f sc"'):
+        text = main_text(box.format(name, first, second, third), MODEL)
+        assert text == "\n".join(["Floods", first, second, "Nobody was hurt.", third])
+
+
+def test_closing_tags_take_constant_time():
+    start = process_time()
+    nodes = read_page("<div>" * 20_000 + "x</p></section></table>" * 20_000)
+    assert process_time() - start < 5 and sum(n.tag == "div" for n in nodes) == 20_000
+    assert [n.parent for n in read_page("<div><ul><li>a</div>b</ul>c")] == [-1, 0, 1, 2, 3, 0, 0]
