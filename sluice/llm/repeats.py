@@ -96,6 +96,8 @@ def _find_edges(size: int):
     """Windows of the listed paths of each document."""
     def rows(doc, data, i, batch):
         ids = word_ids(data)[0]
+        if len(ids) < size:
+            return None
         _, content, start, n = paths(ids, size)
         wanted = np.isin(content, np.array(batch.column(2)[i].as_py(), np.int64).view(np.uint64))
         at = np.flatnonzero(np.repeat(wanted, n))
@@ -106,18 +108,19 @@ def _find_edges(size: int):
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                    size: int = WINDOW_WORDS) -> DataFrame:
-    """Word spans that repeat an earlier document: ``doc, start, n_words``.
+    """Word spans that repeat an earlier document: ``doc, start, n_words, content``.
 
-    ``start`` counts words from 0.  Spans of a document may overlap.  Ids are unique
-    integers; rows with a null id are compared with nothing.  Null, empty and short texts
-    have no spans.
+    ``start`` counts words from 0, and ``content`` is a hash of the words.  Spans of a document
+    may overlap.  Ids are integers; of rows that share one, none is earlier than the other, and
+    ``content`` tells whose spans are whose.  Rows with a null id are compared with nothing.
+    Null, empty and short texts have no spans.
     """
     texts = docs.select(F.col(quoted(id_col)).cast("long").alias("doc"),
                         F.col(quoted(text_col)).cast("binary").alias("data"))
     found = store(texts.mapInArrow(_find_paths(size), "anchor long, content long, doc long, start int, n int"), "paths")
     distinct = found.groupBy("anchor", "content").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
     later = (found.join(distinct.where("first < last"), ["anchor", "content"]).where("doc > first")
-             .select("doc", "start", (F.col("n") + size - 1).alias("n_words")))
+             .select("doc", "start", (F.col("n") + size - 1).alias("n_words"), "content"))
     branches = distinct.groupBy("anchor").agg(F.count("*").alias("paths")).where("paths > 1").select("anchor")
     sources = (distinct.join(branches, "anchor").groupBy(F.col("first").alias("doc"))
                .agg(F.collect_list("content").alias("contents")))
@@ -126,25 +129,34 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     first = (edges.groupBy("edge", "check").agg(F.min("doc").alias("first"), F.max("doc").alias("last"))
              .where("first < last"))
     branched = (edges.join(first, ["edge", "check"]).where("doc > first")
-                .select("doc", "start", F.lit(size).alias("n_words")))
+                .select("doc", "start", F.lit(size).alias("n_words"), F.col("check").alias("content")))
     return later.unionAll(branched)
 
 
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop the words in the spans of each row; count its words before that and the dropped ones."""
+    """Drop the words in the spans of each row; count its words before that and the dropped ones.
+
+    A span counts only if the row has the span's words there, as rows may share an id.
+    """
     for batch in batches:
         kept, total, removed = [], [], []
         for data, spans, there in zip(text_bytes(batch.column(1)), batch.column(2).to_pylist(),
                                       batch.column(1).is_valid().to_pylist()):
             starts, ends = word_bounds(data)
             total.append(len(starts))
-            if spans is None:
+            if spans:
+                first, size, content = np.array([(x["start"], x["n_words"], x["content"]) for x in spans], np.int64).T
+                fits = first + size <= len(starts)
+                first, last, content = first[fits], (first + size)[fits], content[fits]
+                same = span_hashes(word_ids(data)[0], first, last).view(np.int64) == content
+                first, last = first[same], last[same]
+            if not spans or not len(first):
                 removed.append(0)
                 kept.append(data.tobytes() if there else None)
                 continue
             depth = np.zeros(len(starts) + 1, np.int64)
-            np.add.at(depth, [x["start"] for x in spans], 1)
-            np.add.at(depth, [x["start"] + x["n_words"] for x in spans], -1)
+            np.add.at(depth, first, 1)
+            np.add.at(depth, last, -1)
             keep = np.concatenate([[False], np.cumsum(depth)[:-1] == 0, [False]])
             edge = np.flatnonzero(keep[1:] != keep[:-1])
             removed.append(len(starts) - int(keep.sum()))
@@ -160,10 +172,11 @@ def remove_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     Every row stays.  Texts without repeats, null texts included, stay as they are; of the
     others the kept stretches stay as they are, one per line, and a text that repeats
-    throughout becomes empty.  Input columns named like the two counts are replaced.
+    throughout becomes empty.  Rows that share an id are each compared with smaller ids only.
+    Input columns named like the two counts are replaced.
     """
     spans = repeated_spans(docs, id_col, text_col, size).groupBy("doc").agg(
-        F.collect_list(F.struct("start", "n_words")).alias("spans"))
+        F.collect_list(F.struct("start", "n_words", "content")).alias("spans"))
     rest = without(docs, [text_col, "n_words", "n_removed"])
     rows = docs.select(F.struct(*[F.col(quoted(c)) for c in rest]).alias("row"),
                        F.col(quoted(text_col)).cast("binary").alias("data"),

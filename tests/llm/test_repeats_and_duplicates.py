@@ -50,6 +50,16 @@ def test_repeated_windows_are_cut(spark):
     assert remove_repeats(frame(spark, texts).limit(0)).count() == 0
 
 
+def test_rows_that_share_an_id_keep_their_own_words(spark):
+    text = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, text("a", 80)), (2, text("a", 80)), (2, " " + text("b", 90)), (2, text("c", 10)), (2, text("d", 60)), (2, text("d", 60)),
+            (3, text("b", 90) + " end"), (None, text("a", 80))]
+    got = remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    expected = [(1, rows[0][1], 0), (2, "", 80), (2, rows[2][1], 0), (2, rows[3][1], 0), (2, rows[4][1], 0), (2, rows[5][1], 0),
+                (3, "end", 90), (None, rows[7][1], 0)]
+    assert sorted(map(str, ((r.doc_id, r.text, r.n_removed) for r in got))) == sorted(map(str, expected))
+
+
 def test_groups_match_all_pairs(spark):
     texts = corpus(6)
     sets = []
