@@ -30,16 +30,33 @@ def nearest(rows: DataFrame, keys: list[str], order: list[Column], value: Column
     return s.join(d, same, "left").select("s.*", F.coalesce("s._within", "d._before").alias(name)).drop("_day", "_at", "_value", "_within")
 
 
-def sessions(rows: DataFrame, key: str, time: str, gap: str) -> DataFrame:
+def sessions(rows: DataFrame, key: str, time: str, gap: str, until: str | None = None) -> DataFrame:
     """Add ``started_at`` to every row: when the visit it belongs to began.
 
     A visit ends when the key has no further row within ``gap`` (an interval, itself included).
+    Rows may last ``until`` a later time, if those of a key do not overlap.
     """
-    times = rows.select(key, time).distinct()
-    before = nearest(times, [key], [F.col(time)], F.col(time), "_previous")
+    end = until or time
+    times = rows.select(key, *dict.fromkeys([time, end])).distinct()
+    before = nearest(times, [key], [F.col(time)], F.col(end), "_previous")
     is_start = F.coalesce(F.col(time) > F.col("_previous") + F.expr(f"interval {gap}"), F.lit(True))
-    started = nearest(before, [key], [F.col(time)], F.when(is_start, F.col(time)), "started_at", own=True).drop("_previous")
-    return rows.join(started, [key, time])
+    started = nearest(before, [key], [F.col(time)], F.when(is_start, F.col(time)), "started_at", own=True)
+    return rows.join(started.select(key, time, "started_at"), [key, time])
+
+
+def day_sessions(rows: DataFrame, key: str, time: str, gap: str, totals: list[Column]) -> DataFrame:
+    """One row for each part of a visit within a day: ``key``, ``time`` (its first), ``ended_at`` and ``totals`` of its rows.
+
+    ``rows`` are read and ordered once; ``sessions`` then puts together the parts of visits past midnight.
+    """
+    day = Window.partitionBy(key, "_day").orderBy(time)
+    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    previous = F.lag(time).over(day)
+    is_start = previous.isNull() | (F.col(time) > previous + F.expr(f"interval {gap}"))
+    parts = (rows.withColumn("_day", F.to_date(time)).withColumn("_start", F.when(is_start, F.col(time)))
+             .withColumn("_start", F.last("_start", ignorenulls=True).over(so_far)))
+    return (parts.groupBy(key, "_day", "_start").agg(F.max(time).alias("ended_at"), *totals)
+            .drop("_day").withColumnRenamed("_start", time))
 
 
 def periods(changes: DataFrame, key: str, time: str, state: Column) -> DataFrame:

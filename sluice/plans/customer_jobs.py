@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sluice.operators.timelines import nearest, periods, sessions
+from sluice.operators.timelines import day_sessions, nearest, periods, sessions
 from sluice.plans.common import messages, table
 from sluice.plans.ingest_jobs import OP_LOG, _spec_for, ingest_rows
+from sluice.session import work_root
 
 LOGIN = "user ([^ ]+) login ok"
 FAILED_PAYMENT = "payment_failed for ([^ ]+) code="
@@ -47,9 +48,12 @@ def customer_profile(spark: SparkSession, root: str) -> DataFrame:
 def customer_sessions(spark: SparkSession, root: str) -> DataFrame:
     """Each customer's operations split into visits, with a new one after half an hour without any."""
     timed = _operations(spark, root).where("op_time is not null").select("customer", "op_time", "op_type")
-    return (sessions(timed, "customer", "op_time", VISIT_GAP).groupBy("customer", "started_at")
-            .agg(F.max("op_time").alias("ended_at"), F.count("*").alias("operations"),
-                 F.array_sort(F.collect_set("op_type")).alias("op_types")))
+    work_root(spark)
+    parts = day_sessions(timed, "customer", "op_time", VISIT_GAP,
+                         [F.count("*").alias("operations"), F.collect_set("op_type").alias("op_types")]).checkpoint()
+    return (sessions(parts, "customer", "op_time", VISIT_GAP, until="ended_at").groupBy("customer", "started_at")
+            .agg(F.max("ended_at").alias("ended_at"), F.sum("operations").alias("operations"),
+                 F.array_sort(F.array_distinct(F.flatten(F.collect_list("op_types")))).alias("op_types")))
 
 
 def payment_followup(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from sluice.operators.timelines import nearest, periods, sessions
+from sluice.operators.timelines import day_sessions, nearest, periods, sessions
 from sluice.plans import customer_jobs, customer_sql, document_jobs, ingest_jobs, ingest_sql, routing_jobs, rule_jobs
 from tests.oracle import assert_same, data_dir, duck
 
@@ -55,6 +55,16 @@ def test_sessions_run_past_midnight_and_end_after_the_gap(spark):
     assert got == {("a", 0): 5, ("a", 121): 1, ("a", 5000): 1, ("b", 45): 1}
 
 
+def test_parts_of_a_day_join_to_the_same_sessions_in_one_reading(spark, tmp_path):
+    times(spark, [("a", m, "") for m in (0, 30, 59, 60, 60, 90, 121, 5000)] + [("b", 45, ""), (None, 1, "")]).write.parquet(f"{tmp_path}/rows")
+    parts = day_sessions(spark.read.parquet(f"{tmp_path}/rows"), "k", "at", "30 minutes", [F.count("*").alias("n")])
+    assert parts._jdf.queryExecution().optimizedPlan().collectLeaves().size() == 1
+    assert sorted((r.k, minutes(r["at"]), minutes(r.ended_at), r.n) for r in parts.where("k is not null").collect()) == [
+        ("a", 0, 59, 3), ("a", 60, 90, 3), ("a", 121, 121, 1), ("a", 5000, 5000, 1), ("b", 45, 45, 1)]
+    whole = sessions(parts, "k", "at", "30 minutes", until="ended_at").groupBy("k", "started_at").agg(F.sum("n").alias("n"))
+    assert {(r.k, minutes(r.started_at)): r.n for r in whole.collect()} == {("a", 0): 6, ("a", 121): 1, ("a", 5000): 1, ("b", 45): 1}
+
+
 def test_periods_join_equal_states(spark):
     rows = times(spark, [("a", 0, None), ("a", 1, "x"), ("a", 2000, "x"), ("a", 4000, "y"), ("a", 4001, None), ("a", 4002, None), ("a", 9000, "y")])
     got = sorted((minutes(r.valid_from), minutes(r.valid_to), r.state.v) for r in
