@@ -30,17 +30,18 @@ def _log_events(spark: SparkSession, root: str, pattern: str) -> DataFrame:
 
 def customer_profile(spark: SparkSession, root: str) -> DataFrame:
     """Activity, main kind of operation, logins and failed payments of each customer."""
-    by_type = (_operations(spark, root).groupBy("customer", "op_type", F.to_date("op_time").alias("day"))
-               .agg(F.count("*").alias("n"), F.min("op_time").alias("first_op"), F.max("op_time").alias("last_op")))
-    activity = by_type.groupBy("customer").agg(F.sum("n").alias("operations"), F.min("first_op").alias("first_op"),
-                                               F.max("last_op").alias("last_op"), F.countDistinct("day").alias("active_days"))
-    main = (by_type.where("op_type != ''").groupBy("customer", "op_type").agg((-F.sum("n")).alias("rank"))
-            .groupBy("customer").agg(F.min(F.struct("rank", "op_type")).alias("main")))
+    # Operations are counted by day and by type in one reading; rows of a day have no type and those of a type no day.
+    counts = (_operations(spark, root).withColumn("day", F.to_date("op_time"))
+              .groupingSets([["customer", "day"], ["customer", "op_type"]], "customer", "day", "op_type")
+              .agg(F.grouping("op_type").alias("of_day"), F.count("*").alias("n"), F.min("op_time").alias("first_op"), F.max("op_time").alias("last_op")))
+    rank = F.when(F.col("op_type") != "", F.struct((-F.col("n")).alias("rank"), "op_type"))
+    activity = counts.groupBy("customer").agg(F.sum(F.when(F.col("of_day") == 1, F.col("n"))).alias("operations"), F.min("first_op").alias("first_op"),
+                                              F.max("last_op").alias("last_op"), F.count("day").alias("active_days"), F.min(rank).alias("main"))
     logged = (_log_events(spark, root, LOGIN).select("customer", F.lit(1).alias("login"), F.lit(0).alias("failed"))
               .unionAll(_log_events(spark, root, FAILED_PAYMENT).select("customer", F.lit(0), F.lit(1)))
               .groupBy("customer").agg(F.sum("login").alias("logins"), F.sum("failed").alias("failed_payments")))
     count = lambda c: F.coalesce(c, F.lit(0)).alias(c)
-    return activity.join(main, "customer", "left").join(logged, "customer", "full").select(
+    return activity.join(logged, "customer", "full").select(
         "customer", count("operations"), "first_op", "last_op", count("active_days"), F.col("main.op_type").alias("main_type"),
         count("logins"), count("failed_payments"))
 

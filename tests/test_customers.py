@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sluice.operators.timelines import day_sessions, nearest, periods, sessions
 from sluice.plans import customer_jobs, customer_sql, document_jobs, ingest_jobs, ingest_sql, routing_jobs, rule_jobs
+from sluice.sources.envelope import ENVELOPE_SCHEMA
 from tests.oracle import assert_same, data_dir, duck
 
 CASES = [
@@ -27,6 +28,47 @@ def test_jobs_match_their_statements(spark, job, sql, scale):
     assert_same(job(spark, data_dir(scale)), duck(data_dir(scale)), sql)
 
 
+NOON = dt.datetime(2026, 11, 1, 12)
+# Made-up operations "time,customer,type" and log lines, with the message's offset: some come again, once with another
+# text, and some have no customer, time, type or value.
+OPERATIONS = [
+    (0, "2026-11-01 12:10:00,ann,b"), (0, "2026-11-01 12:10:00,ann,b"), (0, "2026-11-01 12:10:00,ann,a"), (1, "2026-11-01 12:40:00, ann ,a"),
+    (2, "2026-11-01 23:59:00,ann,b"), (3, "2026-11-02 00:20:00,ann,"), (4, "never,ann,a"), (5, "2026-11-01 12:00:00,,a"), (6, "2026-11-01 12:00:00,  ,a"),
+    (7, None), (8, "short"), (9, "2026-11-01 12:00:00,bob,"), (None, "2026-11-01 12:30:00,Ann,c"), (10, "never,eve,")]
+LINES = [(0, "payment_failed for ann code=5"), (0, "payment_failed for ann code=5"), (1, "user ann login ok"), (2, "payment_failed for bob code=5"),
+         (3, None), (4, ""), (5, "user dan login ok"), (None, "payment_failed for eve code=1")]
+
+
+def store_messages(spark, root, operations=OPERATIONS, lines=LINES):
+    rows = [("ops", 0, i, None, v, NOON) for i, v in operations] + [("app_log", 0, i, None, v, NOON) for i, v in lines]
+    columns = [("op_time", "timestamp", "yyyy-MM-dd HH:mm:ss"), ("op_source", "string", None), ("op_type", "string", None)]
+    for name, data, schema in [
+            ("messages", rows, ENVELOPE_SCHEMA),
+            ("topic_bindings", [("ops", "op_log", "2C", "text")], "topic_name string, table_name string, field_split string, format string"),
+            ("column_specs", [("op_log", n, t, i, d) for i, (n, t, d) in enumerate(columns)],
+             "table_name string, column_name string, column_type string, column_index int, column_data string"),
+            ("code_map", [], "topic_name string, column_name string, source_code string, target_code string")]:
+        spark.createDataFrame(data, schema).write.parquet(f"{root}/{name}.parquet")
+    return str(root)
+
+
+def clock(t):
+    return t and f"{t:%d %H:%M}"
+
+
+def test_profiles_of_odd_messages(spark, tmp_path):
+    rows = customer_jobs.customer_profile(spark, store_messages(spark, tmp_path)).collect()
+    assert {r.customer: (r.operations, clock(r.first_op), clock(r.last_op), r.active_days, r.main_type, r.logins, r.failed_payments) for r in rows} == {
+        "ann": (6, "01 12:10", "02 00:20", 2, "a", 1, 1), "Ann": (1, "01 12:30", "01 12:30", 1, "c", 0, 0),
+        "bob": (1, "01 12:00", "01 12:00", 1, None, 0, 1), "dan": (0, None, None, 0, None, 1, 0), "eve": (1, None, None, 0, None, 0, 1)}
+    assert len(rows) == 5
+
+
+def test_profiles_parse_the_messages_once(spark, sf01):
+    plan = customer_jobs.customer_profile(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == 1
+
+
 AT = dt.datetime(2026, 11, 1, 23)
 
 
