customer_sessions: compare only whole days to join visits past midnight

Symptom: 1.36 million messages (39 MB) made the query write 117 MB and read 131 MB of shuffle data.
Evidence: 79 MB came after the visits of each day had been summed up: every part of a visit was shuffled to find the one before, again to find the start, and again to join the start to it.
Fix: parts are ordered once within each day, and only a row per customer and day is compared with earlier days; the result is joined back on the day, by which the parts are already dealt out. No table is broadcast by hand.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 916 -> 586 s, shuffle 1.52 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 94 -> 26 s, peak JVM execution memory of a task 302 -> 302 MB; at 6 GB of input CPU 3879 -> 1659 s, shuffle 9.18 -> 4.72 GB, spill 0.02 -> 0.02 GB, read 1.17 -> 1.17 GB, longest task 324 -> 70 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 992 -> 482 s, shuffle 1.52 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 143 -> 24 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -30,18 +30,34 @@ def nearest(rows: DataFrame, keys: list[str], order: list[Column], value: Column
     return s.join(d, same, "left").select("s.*", F.coalesce("s._within", "d._before").alias(name)).drop("_day", "_at", "_value", "_within")
 
 
+def _day_starts(rows: DataFrame, key: str, time: str, end: str, gap: str) -> DataFrame:
+    """Add ``_day`` and ``_start``: when the part of a visit within that day began."""
+    day = Window.partitionBy(key, "_day").orderBy(time)
+    previous = F.last(end, ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, -1))
+    is_start = previous.isNull() | (F.col(time) > previous + F.expr(f"interval {gap}"))
+    return (rows.withColumn("_day", F.to_date(time)).withColumn("_start", F.when(is_start, F.col(time)))
+            .withColumn("_start", F.last("_start", ignorenulls=True).over(day.rowsBetween(Window.unboundedPreceding, Window.currentRow))))
+
+
 def sessions(rows: DataFrame, key: str, time: str, gap: str, until: str | None = None) -> DataFrame:
     """Add ``started_at`` to every row: when the visit it belongs to began.
 
     A visit ends when the key has no further row within ``gap`` (an interval, itself included).
-    Rows may last ``until`` a later time, if those of a key do not overlap.
+    Rows may last ``until`` a later time, if those of a key do not overlap.  Rows are ordered within
+    each day of a key; past midnight, only the first and last visits of its days are compared.
     """
     end = until or time
-    times = rows.select(key, *dict.fromkeys([time, end])).distinct()
-    before = nearest(times, [key], [F.col(time)], F.col(end), "_previous")
-    is_start = F.coalesce(F.col(time) > F.col("_previous") + F.expr(f"interval {gap}"), F.lit(True))
-    started = nearest(before, [key], [F.col(time)], F.when(is_start, F.col(time)), "started_at", own=True)
-    return rows.join(started.select(key, time, "started_at"), [key, time])
+    parts = _day_starts(rows, key, time, end, gap)
+    before = Window.partitionBy(key).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = parts.groupBy(key, "_day").agg(F.min("_start").alias("_first"), F.max("_start").alias("_last"), F.max(end).alias("_end"))
+    goes_on = F.coalesce(F.col("_first") <= F.last("_end", ignorenulls=True).over(before) + F.expr(f"interval {gap}"), F.lit(False))
+    # A day's last visit began on that day, unless it is also the first one and goes on from the day before.
+    own = F.when(~F.col("_goes_on") | (F.col("_last") > F.col("_first")), F.col("_last"))
+    first = (days.withColumn("_goes_on", goes_on).withColumn("_own", own)
+             .select(key, "_day", "_first", F.when(F.col("_goes_on"), F.last("_own", ignorenulls=True).over(before)).alias("_began")))
+    began = F.coalesce(F.when(F.col("_start") == F.col("_first"), F.col("_began")), F.col("_start"))
+    others = [c for c in rows.columns if c not in (key, time)]
+    return parts.join(first, [key, "_day"]).select(key, time, *others, began.alias("started_at"))
 
 
 def day_sessions(rows: DataFrame, key: str, time: str, gap: str, totals: list[Column]) -> DataFrame:
@@ -49,13 +65,7 @@ def day_sessions(rows: DataFrame, key: str, time: str, gap: str, totals: list[Co
 
     ``rows`` are read and ordered once; ``sessions`` then puts together the parts of visits past midnight.
     """
-    day = Window.partitionBy(key, "_day").orderBy(time)
-    so_far = day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    previous = F.lag(time).over(day)
-    is_start = previous.isNull() | (F.col(time) > previous + F.expr(f"interval {gap}"))
-    parts = (rows.withColumn("_day", F.to_date(time)).withColumn("_start", F.when(is_start, F.col(time)))
-             .withColumn("_start", F.last("_start", ignorenulls=True).over(so_far)))
-    return (parts.groupBy(key, "_day", "_start").agg(F.max(time).alias("ended_at"), *totals)
+    return (_day_starts(rows, key, time, time, gap).groupBy(key, "_day", "_start").agg(F.max(time).alias("ended_at"), *totals)
             .drop("_day").withColumnRenamed("_start", time))
 
 

@@ -64,6 +64,13 @@ def test_profiles_of_odd_messages(spark, tmp_path):
     assert len(rows) == 5
 
 
+def test_sessions_of_odd_messages(spark, tmp_path):
+    rows = customer_jobs.customer_sessions(spark, store_messages(spark, tmp_path)).collect()
+    assert sorted((r.customer, clock(r.started_at), clock(r.ended_at), r.operations, r.op_types) for r in rows) == [
+        ("Ann", "01 12:30", "01 12:30", 1, ["c"]), ("ann", "01 12:10", "01 12:40", 3, ["a", "b"]),
+        ("ann", "01 23:59", "02 00:20", 2, ["", "b"]), ("bob", "01 12:00", "01 12:00", 1, [""])]
+
+
 def test_profiles_parse_the_messages_once(spark, sf01):
     plan = customer_jobs.customer_profile(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("from_json") == 1
@@ -97,6 +104,22 @@ def test_sessions_run_past_midnight_and_end_after_the_gap(spark):
     assert got == {("a", 0): 5, ("a", 121): 1, ("a", 5000): 1, ("b", 45): 1}
 
 
+def test_sessions_go_on_for_several_days_and_skip_unknown_rows(spark):
+    day = 24 * 60
+    starts = [0, 20 * 60, 2 * day, 2 * day, 3 * day, 5 * day, 8 * day, 8 * day + 90, 9 * day, 20 * day]
+    rows = times(spark, [("a", m, "") for m in starts] + [("b", day, ""), (None, 5, "")]).unionByName(
+        spark.sql("select 'a' k, timestamp(null) at, 'x' v"))
+    got = sorted((r.k, minutes(r.at), minutes(r.started_at)) for r in sessions(rows, "k", "at", "2 days").collect())
+    assert got == [("a", m, 0 if m <= 5 * day else 8 * day if m <= 9 * day else 20 * day) for m in starts] + [("b", day, day)]
+
+
+def test_sessions_shuffle_rows_only_by_day(spark, tmp_path):
+    times(spark, [("a", m, "") for m in range(0, 5000, 9)]).write.parquet(f"{tmp_path}/rows")
+    plan = sessions(spark.read.parquet(f"{tmp_path}/rows"), "k", "at", "30 minutes")._jdf.queryExecution().executedPlan().toString()
+    # The rows once with all columns and once to sum up the days, and the days twice.
+    assert plan.count("Exchange") <= 4
+
+
 def test_parts_of_a_day_join_to_the_same_sessions_in_one_reading(spark, tmp_path):
     times(spark, [("a", m, "") for m in (0, 30, 59, 60, 60, 90, 121, 5000)] + [("b", 45, ""), (None, 1, "")]).write.parquet(f"{tmp_path}/rows")
     parts = day_sessions(spark.read.parquet(f"{tmp_path}/rows"), "k", "at", "30 minutes", [F.count("*").alias("n")])
