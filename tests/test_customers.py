@@ -71,9 +71,17 @@ def test_sessions_of_odd_messages(spark, tmp_path):
         ("ann", "01 23:59", "02 00:20", 2, ["", "b"]), ("bob", "01 12:00", "01 12:00", 1, [""])]
 
 
-def test_profiles_parse_the_messages_once(spark, sf01):
-    plan = customer_jobs.customer_profile(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
-    assert plan.count("from_json") == 1
+def test_followups_of_odd_messages(spark, tmp_path):
+    rows = customer_jobs.payment_followup(spark, store_messages(spark, tmp_path)).collect()
+    assert sorted((r.offset, r.customer, clock(r.failed_at), clock(r.next_op_at), r.next_op_type) for r in rows) == [
+        (0, "ann", "01 12:00", "01 12:10", "a"), (2, "bob", "01 12:00", None, None)]
+
+
+# The follow-up plans two equal branches, which share their parsed operations when they run.
+@pytest.mark.parametrize("job,branches", [(customer_jobs.customer_profile, 1), (customer_jobs.payment_followup, 2)])
+def test_messages_are_parsed_once(spark, sf01, job, branches):
+    plan = job(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("from_json") == branches
 
 
 AT = dt.datetime(2026, 11, 1, 23)
